@@ -28,7 +28,8 @@ from loanlens import presets
 from loanlens.operators import evaluation as ev
 from loanlens.operators.split import split_rows_table
 from loanlens.plans.prepare import Prepared, prepare
-from loanlens.plans.stages import FillNumeric, OrdinalCodes, PopulationScaler
+from loanlens.plans.features import FeatureSpecModel
+from loanlens.plans.stages import DerivedColumns, DropColumns, FillNumeric, OrdinalCodes, PopulationScaler
 from loanlens.session import job_dir
 from loanlens.sources.tables import folder_tag, oot_table, train_table
 
@@ -143,6 +144,12 @@ class TrainingData:
         return PipelineModel(stages=[*self.prepared.model.stages, *fitted.stages])
 
 
+def model_part(full: PipelineModel) -> PipelineModel:
+    """The stages of a full pipeline after its preparation stages (for processed rows)."""
+    prep = (DropColumns, DerivedColumns, FeatureSpecModel)
+    return PipelineModel(stages=[s for s in full.stages if not isinstance(s, prep)])
+
+
 def _model_dir(spark: SparkSession, folder: str, name: str) -> str:
     return job_dir(spark, "models", folder_tag(folder), name)
 
@@ -193,7 +200,7 @@ def train_select_report_run(
     for name in names:
         full = data.full_model(data.fit(name))
         full.write().overwrite().save(_model_dir(spark, folder, name))
-        model = PipelineModel.load(_model_dir(spark, folder, name))
+        model = model_part(PipelineModel.load(_model_dir(spark, folder, name)))
         val = probability_of_one(model.transform(data.validation.drop("split")))
         scored.append(val.select(F.lit(name).alias("model_name"), F.lit("Validation").alias("dataset"), ID, LABEL,
                                  F.col("predicted_proba").alias("score")))
@@ -248,7 +255,7 @@ def candidate_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     data = TrainingData(spark, folder)
     scored = None
     for name in presets.MODEL_ORDER:
-        model = candidate_model(spark, folder, name, data)
+        model = model_part(candidate_model(spark, folder, name, data))
         val = probability_of_one(model.transform(data.validation.drop("split")))
         s = val.select(F.lit(name).alias("model_name"), F.lit("Validation").alias("dataset"), ID, LABEL,
                        F.col("predicted_proba").alias("score"))
@@ -278,3 +285,45 @@ def batch_score_oot(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = champion_model(spark, folder)
     scored = probability_of_one(model.transform(oot_table(spark, folder)))
     return scored.select(ID, LABEL, "predicted_proba", "predicted_class")
+
+
+def decision_tree_oot_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-weighted Gini tree of depth 8 fitted on the training part; OOT probabilities."""
+    return score_oot_with(spark, folder, "decision_tree")
+
+
+def random_forest_oot_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-weighted forest of 100 bootstrap trees fitted on the training part; OOT probabilities."""
+    return score_oot_with(spark, folder, "random_forest")
+
+
+def boosted_deep_oot_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted boosting, 100 rounds of depth 6 at rate 0.3; OOT probabilities."""
+    return score_oot_with(spark, folder, "boosted_deep")
+
+
+def boosted_light_oot_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted boosting, 100 rounds of small trees at rate 0.1, 20 rows per leaf; OOT probabilities."""
+    return score_oot_with(spark, folder, "boosted_light")
+
+
+def assembled_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input of every processed training row under both encodings.
+
+    ``scaled_one_hot`` (numeric columns standardised, then one-hot text codes) feeds
+    the logistic model; ``ordinal_codes`` (numeric columns with nulls as 0, then
+    text codes) feeds the tree models.  Numeric inputs come first, then the others.
+    """
+    prepared = prepare(train_table(spark, folder), oot_table(spark, folder))
+    numeric, text = feature_columns(prepared.train)
+    n = 1
+    out = None
+    for encoding, name in (("scaled_one_hot", "logistic"), ("ordinal_codes", "decision_tree")):
+        stages = model_pipeline(name, numeric, text, n).getStages()[:-1]
+        fitted = Pipeline(stages=stages).fit(prepared.train)
+        rows = fitted.transform(prepared.train).select(
+            F.lit(encoding).alias("encoding"), ID, LABEL,
+            vector_to_array(F.col("features")).alias("features"),
+        ).withColumn("n_inputs", F.size("features"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,19 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def _code_tag() -> str:
+    """Hash of this package's source, so outputs of one code version are never reused by another."""
+    h = hashlib.sha1()
+    root = Path(__file__).parent
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:10]
+
+
+CODE_TAG = _code_tag()
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the shared folder for one job's outputs."""
-    return "/".join([shared_dir(spark), "loanlens", *parts])
+    """A sub-folder of the shared folder for one job's outputs, per code version."""
+    return "/".join([shared_dir(spark), f"loanlens-{CODE_TAG}", *parts])
