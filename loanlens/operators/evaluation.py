@@ -108,7 +108,10 @@ def ks_statistic(df: DataFrame, by: Sequence[str] = GROUP, label: str = "Respons
     """Greatest gap between the cumulative responder and non-responder shares, at distinct scores."""
     by = list(by)
     g = gains_table(df, by, label, score, **kw)
-    gap = F.abs(F.col("cum_responders") / F.col("total_pos") - F.col("cum_nonresponders") / F.col("total_neg"))
+    gap = F.abs(
+        F.try_divide(F.col("cum_responders"), F.col("total_pos"))
+        - F.try_divide(F.col("cum_nonresponders"), F.col("total_neg"))
+    )
     agg = g.groupBy(*by).agg(
         F.max("total_pos").alias("__pos"), F.max("total_neg").alias("__neg"), F.max(gap).alias("__ks")
     )

@@ -73,13 +73,13 @@ def running_totals(
     sums = list(sums)
     work = df
     if not by:
-        work = work.withColumn("__grp", F.lit(0))
-        by = ["__grp"]
+        work = work.withColumn("__rt_grp", F.lit(0))
+        by = ["__rt_grp"]
     order_key = F.col(key).desc() if descending else F.col(key).asc()
     order = [order_key, *[F.col(t).asc() for t in tiebreak]]
 
-    sizes = work.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-    hot = sizes.where(F.col("__n") > F.lit(split_rows)).select(*by)
+    sizes = work.groupBy(*by).agg(F.count(F.lit(1)).alias("__rt_n"))
+    hot = sizes.where(F.col("__rt_n") > F.lit(split_rows)).select(*by)
     has_hot = hot.limit(1).count() > 0
 
     if not has_hot:
@@ -89,38 +89,38 @@ def running_totals(
         out = work.select("*", *[F.sum(c).over(w).alias(f"{prefix}{c}") for c in sums], *totals_cols)
     else:
         sort_key = (-F.col(key).cast("double")) if descending else F.col(key).cast("double")
-        work = work.withColumn("__k", sort_key)
+        work = work.withColumn("__rt_key", sort_key)
         fractions = [i / buckets for i in range(1, buckets)]
         accuracy = max(10_000, 20 * buckets)
         bounds = (
             join_keys(work, hot, by)
             .groupBy(*by)
-            .agg(F.percentile_approx("__k", fractions, accuracy).alias("__bounds"))
+            .agg(F.percentile_approx("__rt_key", fractions, accuracy).alias("__rt_bounds"))
         )
         work = join_keys(work, bounds, by, "left")
-        work = _count_below(F.col("__bounds"), F.col("__k"), len(fractions), work, "__b")
-        work = work.withColumn("__bucket", F.when(F.col("__bounds").isNull(), F.lit(0)).otherwise(F.col("__b")))
-        work = work.drop("__bounds", "__b", "__k")
-        totals = work.groupBy(*by, "__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in sums])
-        before = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+        work = _count_below(F.col("__rt_bounds"), F.col("__rt_key"), len(fractions), work, "__rt_b")
+        work = work.withColumn("__rt_bucket", F.when(F.col("__rt_bounds").isNull(), F.lit(0)).otherwise(F.col("__rt_b")))
+        work = work.drop("__rt_bounds", "__rt_b", "__rt_key")
+        totals = work.groupBy(*by, "__rt_bucket").agg(*[F.sum(c).alias(f"__rt_t_{c}") for c in sums])
+        before = Window.partitionBy(*by).orderBy("__rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(
-            *by, "__bucket", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}") for c in sums]
+            *by, "__rt_bucket", *[F.coalesce(F.sum(f"__rt_t_{c}").over(before), F.lit(0)).alias(f"__rt_o_{c}") for c in sums]
         )
         if totals_prefix:
-            group_sums = totals.groupBy(*by).agg(*[F.sum(f"__t_{c}").alias(f"{totals_prefix}{c}") for c in sums])
+            group_sums = totals.groupBy(*by).agg(*[F.sum(f"__rt_t_{c}").alias(f"{totals_prefix}{c}") for c in sums])
             offsets = join_keys(offsets, group_sums, by)
-        work = join_keys(work, offsets, [*by, "__bucket"])
+        work = join_keys(work, offsets, [*by, "__rt_bucket"])
         w = (
-            Window.partitionBy(*by, "__bucket")
+            Window.partitionBy(*by, "__rt_bucket")
             .orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         out = work.select(
-            *[c for c in work.columns if not c.startswith("__o_") and c != "__bucket"],
-            *[(F.col(f"__o_{c}") + F.sum(c).over(w)).alias(f"{prefix}{c}") for c in sums],
+            *[c for c in work.columns if not c.startswith("__rt_o_") and c != "__rt_bucket"],
+            *[(F.col(f"__rt_o_{c}") + F.sum(c).over(w)).alias(f"{prefix}{c}") for c in sums],
         )
-    if "__grp" in out.columns:
-        out = out.drop("__grp")
+    if "__rt_grp" in out.columns:
+        out = out.drop("__rt_grp")
     return out
 
 
