@@ -90,7 +90,7 @@ def roc_auc(df: DataFrame, by: Sequence[str] = GROUP, label: str = "Response", s
     absent.  Columns: group, rows, responders, auc.
     """
     by = list(by)
-    g = gains_table(df, by, label, score, **kw)
+    g = kw.pop("gains", None) or gains_table(df, by, label, score, **kw)
     contrib = F.col("nonresponders") * (F.col("cum_responders") - F.col("responders") / F.lit(2.0))
     agg = g.groupBy(*by).agg(
         F.max("total_rows").alias("rows"),
@@ -107,7 +107,7 @@ def roc_auc(df: DataFrame, by: Sequence[str] = GROUP, label: str = "Response", s
 def ks_statistic(df: DataFrame, by: Sequence[str] = GROUP, label: str = "Response", score: str = "score", **kw) -> DataFrame:
     """Greatest gap between the cumulative responder and non-responder shares, at distinct scores."""
     by = list(by)
-    g = gains_table(df, by, label, score, **kw)
+    g = kw.pop("gains", None) or gains_table(df, by, label, score, **kw)
     gap = F.abs(
         F.try_divide(F.col("cum_responders"), F.col("total_pos"))
         - F.try_divide(F.col("cum_nonresponders"), F.col("total_neg"))
@@ -212,6 +212,7 @@ def top_fraction(
     id_col: str = "DUMMY_ID",
     denominator: int = 10,
     split_rows: int = DEFAULT_SPLIT_ROWS,
+    gains: DataFrame | None = None,
 ) -> DataFrame:
     """The first ``floor(n / denominator)`` rows of each group by score descending, then id.
 
@@ -221,7 +222,7 @@ def top_fraction(
     Columns: group, id, score, label, position.
     """
     by = list(by)
-    g = gains_table(df, by, label, score, split_rows=split_rows)
+    g = gains if gains is not None else gains_table(df, by, label, score, split_rows=split_rows)
     g = g.withColumn("__k", F.floor(F.col("total_rows") / F.lit(denominator)))
     g = g.withColumn("__above", F.col("cum_rows") - F.col("rows"))
     cand = g.where(F.col("__above") < F.col("__k")).select(*by, score, "__above", "__k")
@@ -239,6 +240,7 @@ def top_decile_lift(
     id_col: str = "DUMMY_ID",
     denominator: int = 10,
     split_rows: int = DEFAULT_SPLIT_ROWS,
+    gains: DataFrame | None = None,
 ) -> DataFrame:
     """Mean label of the top ``floor(n / denominator)`` rows over the mean label of all rows.
 
@@ -247,7 +249,7 @@ def top_decile_lift(
     by = list(by)
     totals = group_totals(df, by, label, score)
     top = (
-        top_fraction(df, by, label, score, id_col, denominator, split_rows)
+        top_fraction(df, by, label, score, id_col, denominator, split_rows, gains)
         .groupBy(*by)
         .agg(F.sum(F.col(label)).alias("__top_sum"), F.count(F.lit(1)).alias("__top_n"))
     )
@@ -272,10 +274,12 @@ def evaluate(
     """One metrics row per group: AUC, Accuracy, Precision, Recall, F1, KS to 4 places and
     Lift_Top10 to 2 places, exact ties to even; a null metric stays null."""
     by = list(by)
-    auc = roc_auc(df, by, label, score, split_rows=split_rows).select(*by, "auc")
-    ks = ks_statistic(df, by, label, score, split_rows=split_rows)
+    # One gains table feeds AUC, KS and the top-decile ranking.
+    g = gains_table(df, by, label, score, split_rows=split_rows)
+    auc = roc_auc(df, by, label, score, gains=g).select(*by, "auc")
+    ks = ks_statistic(df, by, label, score, gains=g)
     cm = classification_metrics(df, by, label, score, threshold)
-    lift = top_decile_lift(df, by, label, score, id_col, split_rows=split_rows).select(*by, "lift")
+    lift = top_decile_lift(df, by, label, score, id_col, split_rows=split_rows, gains=g).select(*by, "lift")
     out = join_keys(join_keys(join_keys(auc, cm, by), ks, by), lift, by)
     return out.select(
         *by,
