@@ -205,3 +205,15 @@ def moment_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     out = row.select(F.explode(F.array(*items)).alias("p")).select("p.*")
     return out.withColumn("scale", F.when(F.col("std_pop") == 0, F.lit(1.0)).otherwise(F.col("std_pop")))
+
+
+def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns of the rows where all of them are present."""
+    return df.select(*[F.col(f"`{c}`") for c in columns]).dropna()
+
+
+def head_sample(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows by ``order``: a deterministic sample where the limit is the point.
+
+    Spark plans this as a distributed top-k (each task keeps its own first ``n``)."""
+    return df.orderBy(*[F.col(f"`{c}`") for c in order]).limit(n)
