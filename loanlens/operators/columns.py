@@ -49,19 +49,6 @@ def shorten_columns(df: DataFrame, max_len: int = presets.MAX_NAME_LEN) -> DataF
     return df.toDF(*shortened_names(df.columns, max_len))
 
 
-def numeric_text_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column: share of non-null values that parse as a decimal number after trimming."""
-    if not columns:
-        return df.sparkSession.createDataFrame([], "column_name string, non_null long, parsed long")
-    aggs, items = [], []
-    for i, c in enumerate(columns):
-        x = F.col(f"`{c}`")
-        aggs += [F.count(x).alias(f"n{i}"), F.count_if(F.trim(x).rlike(DECIMAL_PATTERN)).alias(f"p{i}")]
-        items.append(F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("non_null"), F.col(f"p{i}").alias("parsed")))
-    row = df.agg(*aggs)
-    return row.select(F.explode(F.array(*items)).alias("s")).select("s.*")
-
-
 def coerce_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the named text columns into doubles; text that is not a number becomes null."""
     targets = set(columns)

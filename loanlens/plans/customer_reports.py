@@ -140,10 +140,7 @@ def tenure_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def tenure_complete_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows with both tenure columns, the input of the redundancy check."""
-    df = train_table(spark, folder)
-    return df.where(F.col(presets.VINTAGE_COL).isNotNull() & F.col(presets.VINTAGE_DAYS_COL).isNotNull()).select(
-        ID, presets.VINTAGE_COL, presets.VINTAGE_DAYS_COL
-    )
+    return pf.complete_cases(train_table(spark, folder), [ID, presets.VINTAGE_COL, presets.VINTAGE_DAYS_COL])
 
 
 def redundancy_decision(train: DataFrame) -> DataFrame:

@@ -34,7 +34,6 @@ from loanlens.session import job_dir
 from loanlens.sources.tables import folder_tag, oot_table, train_table
 
 ID, LABEL = presets.ID_COL, presets.LABEL_COL
-WEIGHTED = {"logistic", "decision_tree", "random_forest"}
 
 # Model sizes of the candidates.
 LOGISTIC_MAX_ITER = 1000
