@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens import presets
-from loanlens.functions.numeric import DECIMAL_PATTERN, log_amount, parse_decimal
+from loanlens.functions.numeric import log_amount, parse_decimal
 
 
 def shorten_name(name: str, max_len: int = presets.MAX_NAME_LEN) -> str:
@@ -101,8 +101,8 @@ def monetary_columns(
 ) -> DataFrame:
     """Money columns by name and spread: column_name, distinct_count, log_name.
 
-    Only the name candidates are distinct-counted, and the counts stop being exact
-    beyond the bound that matters: ``count_distinct`` is run on the candidates only.
+    The name test runs on the schema, so only the candidates are distinct-counted,
+    in one aggregation pass.
     """
     cands = monetary_candidates(df, keywords, exclude)
     if not cands:
