@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _STATS = ("n", "mean_a", "m2_a", "co", "lo", "hi")
+# Partials merged per group in the first level of the merge tree.
+MERGE_FANOUT = 256
 
 
 def _pair_terms(a: Column, b: Column, tag: str) -> list[Column]:
@@ -109,12 +111,27 @@ def _merge(a: dict, b: dict) -> dict:
     }
 
 
+def _merged(p: int, pdf: pd.DataFrame) -> dict | None:
+    acc = None
+    for _, row in pdf.iterrows():
+        part = {k: np.asarray(row[k], dtype=np.float64).reshape(p, p) for k in _STATS}
+        acc = part if acc is None else _merge(acc, part)
+    return acc
+
+
+def _combine_partials(p: int):
+    """Merge a group of per-task partials into one partial (a level of the merge tree)."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc = _merged(p, pdf)
+        return pd.DataFrame({k: [acc[k].ravel().tolist()] for k in _STATS})
+
+    return run
+
+
 def _merge_partials(p: int, columns: Sequence[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for _, row in pdf.iterrows():
-            part = {k: np.asarray(row[k], dtype=np.float64).reshape(p, p) for k in _STATS}
-            acc = part if acc is None else _merge(acc, part)
+        acc = _merged(p, pdf)
         out = []
         for i in range(p):
             for j in range(i + 1, p):
@@ -139,8 +156,8 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each pair uses its own complete rows; r is null with under two such rows or
     when either column is constant on them.  Columns: col_a, col_b, n, r, pos_a,
-    pos_b.  The table is read once; each task returns its moment matrices and one
-    small group merges them.
+    pos_b.  The table is read once; each task returns its moment matrices, which
+    are merged in a two-level tree.
     """
     cols = list(columns)
     p = len(cols)
@@ -150,7 +167,10 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numeric = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     schema = ", ".join(f"{k} array<double>" for k in _STATS)
     partials = numeric.mapInPandas(_partition_moments(p), schema)
-    return partials.groupBy(F.lit(0).alias("__all")).applyInPandas(_merge_partials(p, cols), _PAIR_SCHEMA)
+    # Two-level merge: at most MERGE_FANOUT partials reach the final group, however many tasks read the data.
+    bucket = F.abs(F.xxhash64(*[F.col(k) for k in _STATS])) % F.lit(MERGE_FANOUT)
+    level = partials.groupBy(bucket.alias("__b")).applyInPandas(_combine_partials(p), schema)
+    return level.groupBy(F.lit(0).alias("__all")).applyInPandas(_merge_partials(p, cols), _PAIR_SCHEMA)
 
 
 def correlation_prune(pairs: DataFrame, threshold: float, keep: Sequence[str] = ()) -> DataFrame:
