@@ -10,6 +10,7 @@ preparation stages too, so scoring a raw batch is a single ``transform``.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -178,8 +179,26 @@ def score_oot_with(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scored.select(ID, LABEL, "predicted_proba")
 
 
+def fit_candidates(spark: SparkSession, folder: str, data: TrainingData, names, parallelism: int) -> None:
+    """Fit and save the named candidates, ``parallelism`` at a time.
+
+    Each fit is a sequence of Spark jobs; running several from driver threads lets
+    the cluster work on one model's small iterative jobs while another waits, as
+    cross-validation with parallelism does.
+    """
+
+    def one(name: str) -> None:
+        full = data.full_model(data.fit(name))
+        full.write().overwrite().save(_model_dir(spark, folder, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for f in [pool.submit(one, n) for n in names]:
+            f.result()
+
+
 def train_select_report_run(
-    spark: SparkSession, folder: str, run_id: str | None = None, names=presets.MODEL_ORDER
+    spark: SparkSession, folder: str, run_id: str | None = None, names=presets.MODEL_ORDER,
+    parallelism: int = len(presets.MODEL_ORDER),
 ) -> dict[str, DataFrame]:
     """Fit every candidate on the training part, rank them on validation AUC, keep the
     champion, score OOT with it and write the run's report tables.
@@ -195,10 +214,9 @@ def train_select_report_run(
     data = TrainingData(spark, folder)
     base = job_dir(spark, "training", folder_tag(folder))
     stamp = F.current_timestamp()
+    fit_candidates(spark, folder, data, names, parallelism)
     scored = []
     for name in names:
-        full = data.full_model(data.fit(name))
-        full.write().overwrite().save(_model_dir(spark, folder, name))
         model = model_part(PipelineModel.load(_model_dir(spark, folder, name)))
         val = probability_of_one(model.transform(data.validation.drop("split")))
         scored.append(val.select(F.lit(name).alias("model_name"), F.lit("Validation").alias("dataset"), ID, LABEL,
@@ -252,6 +270,8 @@ def run_training_report(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the five candidates on one training split and evaluate each on the validation part."""
     data = TrainingData(spark, folder)
+    missing = [n for n in presets.MODEL_ORDER if not _exists(spark, f"{_model_dir(spark, folder, n)}/metadata")]
+    fit_candidates(spark, folder, data, missing, len(missing))
     scored = None
     for name in presets.MODEL_ORDER:
         model = model_part(candidate_model(spark, folder, name, data))
