@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from loanlens import presets
 from loanlens.functions.bands import add_derived_columns
-from loanlens.functions.numeric import parse_decimal
+from loanlens.functions.numeric import parse_decimal, round_half_away
 from loanlens.operators import profiling as pf
 from loanlens.operators.approx import approx_distinct_counts
 from loanlens.operators.columns import align_to, log_columns, monetary_columns, shorten_name
@@ -93,32 +93,62 @@ def diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """The seven profiling reports of the raw training table as one long table.
 
     One row per report row: report number and name, row number within the report,
-    and the row's values as JSON.  Every report is an aggregate of a few rows, so
-    numbering them needs no shuffle of the table.
+    and the row's values as JSON.  The five single-row reports (retention, missing
+    counts, tenure ranges, averages, high-FOIR cohort) are read off one fused
+    aggregation, so the table is scanned three times in all, not seven.
     """
     df = train_table(spark, folder)
-    reports = {
+    kept = pf.eligibility()
+    cohort = F.coalesce(F.col("FOIR") > F.lit(presets.HIGH_FOIR), F.lit(False))
+    miss_cols = pf.profile_columns(df)
+    summary = pf.numeric_summary(df.limit(0)).columns
+    fused = df.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count_if(kept).alias("__kept"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"miss_{c}") for c in miss_cols],
+        F.min(presets.VINTAGE_COL).alias("min_v"), F.max(presets.VINTAGE_COL).alias("max_v"),
+        F.min(presets.VINTAGE_DAYS_COL).alias("min_d"), F.max(presets.VINTAGE_DAYS_COL).alias("max_d"),
+        F.avg("OFFER_AMT").alias("__offer"), F.avg("FINAL_IRR").alias("__irr"),
+        F.avg("FOIR").alias("__foir"), F.avg("FINAL_SALARY").alias("__salary"),
+        F.count_if(cohort).alias("high_foir_cnt"), F.avg(F.when(cohort, F.col(LABEL))).alias("__cohort_rate"),
+    ).checkpoint()  # one row, computed once; the five reports below read it
+
+    single = {
+        "filter_retention": [
+            F.col("__kept").cast("long").alias("rows_kept"),
+            F.when(F.col("__rows") > 0, round_half_away(F.lit(100.0) * F.col("__kept") / F.col("__rows"), 2)).alias("pct_kept"),
+        ],
+        "missing_values": [*[F.col(f"miss_{c}").cast("long").alias(f"miss_{c}") for c in miss_cols],
+                           F.col("__rows").cast("long").alias("total_rows")],
+        "vintage_ranges": [F.col(c) for c in ("min_v", "max_v", "min_d", "max_d")],
+        "numeric_summary": [
+            round_half_away("__offer", 2).alias(summary[0]), round_half_away("__irr", 4).alias(summary[1]),
+            round_half_away("__foir", 4).alias(summary[2]), round_half_away("__salary", 2).alias(summary[3]),
+        ],
+        "high_foir": [F.col("high_foir_cnt").cast("long").alias("high_foir_cnt"),
+                      round_half_away("__cohort_rate", 6).alias("response_rate_high_foir")],
+    }
+    order = ["target_distribution", "filter_retention", "missing_values", "vintage_ranges", "numeric_summary",
+             "ntb_segment_response", "high_foir"]
+    grouped = {
         "target_distribution": pf.target_distribution(df),
-        "filter_retention": pf.filter_retention(df),
-        "missing_values": pf.missing_profile(df),
-        "vintage_ranges": pf.column_ranges(df, [(presets.VINTAGE_COL, "v"), (presets.VINTAGE_DAYS_COL, "d")]),
-        "numeric_summary": pf.numeric_summary(df),
-        "ntb_segment_response": pf.grouped_response(df, "NTB_TAG").orderBy(F.col("NTB_TAG").asc_nulls_first()),
-        "high_foir": pf.cohort_response(
-            df, F.col("FOIR") > F.lit(presets.HIGH_FOIR), count_name="high_foir_cnt",
-            rate_name="response_rate_high_foir",
-        ),
+        "ntb_segment_response": pf.grouped_response(df, "NTB_TAG"),
     }
     out = None
-    for i, (name, rep) in enumerate(reports.items()):
-        cols = rep.columns
-        first = F.col(cols[0])
-        rows = rep.select(
-            F.lit(i + 1).alias("report_no"),
-            F.lit(name).alias("report"),
-            F.row_number().over(Window.orderBy(first.asc_nulls_first())).alias("row_no"),
-            F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("values"),
-        )
+    for i, name in enumerate(order):
+        if name in grouped:
+            rep = grouped[name]
+            first = F.col(rep.columns[0])
+            rows = rep.select(
+                F.lit(i + 1).alias("report_no"), F.lit(name).alias("report"),
+                F.row_number().over(Window.orderBy(first.asc_nulls_first())).alias("row_no"),
+                F.to_json(F.struct(*rep.columns), {"ignoreNullFields": "false"}).alias("values"),
+            )
+        else:
+            rows = fused.select(
+                F.lit(i + 1).alias("report_no"), F.lit(name).alias("report"), F.lit(1).alias("row_no"),
+                F.to_json(F.struct(*single[name]), {"ignoreNullFields": "false"}).alias("values"),
+            )
         out = rows if out is None else out.unionByName(rows)
     return out
 
