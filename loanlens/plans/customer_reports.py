@@ -283,7 +283,7 @@ def derived_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference answers in DuckDB SQL over the same tables.
+# Expected answers in DuckDB SQL over the same tables.
 # ---------------------------------------------------------------------------
 
 

@@ -4,7 +4,7 @@ The stored score table holds one row per run, model, data set and customer.  The
 jobs here evaluate it per (run_id, model_name, dataset) group, choose each run's
 champion on validation AUC and write the run's report tables.  Each job takes a
 data folder and returns a DataFrame; the SQL constants state the same results for
-DuckDB over the same tables and serve as the tests' reference answers.
+DuckDB over the same tables and serve as the tests' expected answers.
 """
 
 from __future__ import annotations
@@ -269,7 +269,7 @@ def approx_decile_edges_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference answers in DuckDB SQL over the same tables.
+# Expected answers in DuckDB SQL over the same tables.
 # ---------------------------------------------------------------------------
 
 _SCORED = """scored AS (

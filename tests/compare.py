@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference answer, ignoring row order."""
+"""Compare a Spark result with an expected answer computed by DuckDB, ignoring row order."""
 
 from __future__ import annotations
 

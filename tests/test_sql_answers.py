@@ -1,4 +1,4 @@
-"""Every job that has a DuckDB reference answer returns exactly that answer."""
+"""Every job that has an expected answer in DuckDB SQL returns exactly that answer."""
 
 from __future__ import annotations
 
@@ -50,6 +50,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_matches_expected_sql(spark, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
     assert_same_rows(job(spark, folder).toPandas(), duckdb_answer(sql, folder))
