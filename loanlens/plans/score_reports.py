@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens import presets
 from loanlens.operators import evaluation as ev
 from loanlens.operators.approx import approx_auc, approx_quantile_edges
 from loanlens.operators.joins import broadcast_if_small, join_keys
-from loanlens.operators.selection import champions, declaration_index, leaderboard
+from loanlens.operators.selection import champions, leaderboard
 from loanlens.session import job_dir
 from loanlens.sources.sinks import write_partitioned
 from loanlens.sources.tables import branch_table, folder_tag, scores_table

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanlens.functions.bands import add_derived_columns
 from loanlens.functions.numeric import parse_decimal, round_half_away

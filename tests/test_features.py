@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
