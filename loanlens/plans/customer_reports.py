@@ -21,6 +21,7 @@ from loanlens.operators.columns import align_to, log_columns, monetary_columns,
 from loanlens.operators.correlation import correlation_pairs, correlation_prune, pair_correlation
 from loanlens.operators.joins import broadcast_if_small
 from loanlens.operators.split import balanced_weights, split_rows_table
+from loanlens.session import cut_lineage
 from loanlens.sources.tables import branch_table, oot_table, train_table
 
 ID, LABEL = presets.ID_COL, presets.LABEL_COL
@@ -111,7 +112,8 @@ def diagnostics(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("OFFER_AMT").alias("__offer"), F.avg("FINAL_IRR").alias("__irr"),
         F.avg("FOIR").alias("__foir"), F.avg("FINAL_SALARY").alias("__salary"),
         F.count_if(cohort).alias("high_foir_cnt"), F.avg(F.when(cohort, F.col(LABEL))).alias("__cohort_rate"),
-    ).checkpoint()  # one row, computed once; the five reports below read it
+    )
+    fused = cut_lineage(fused)  # one row, computed once; the five reports below read it
 
     single = {
         "filter_retention": [

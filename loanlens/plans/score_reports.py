@@ -16,7 +16,7 @@ from loanlens.operators import evaluation as ev
 from loanlens.operators.approx import approx_auc, approx_quantile_edges
 from loanlens.operators.joins import broadcast_if_small, join_keys
 from loanlens.operators.selection import champions, leaderboard
-from loanlens.session import job_dir
+from loanlens.session import cut_lineage, job_dir
 from loanlens.sources.sinks import write_partitioned
 from loanlens.sources.tables import branch_table, folder_tag, scores_table
 
@@ -137,7 +137,7 @@ def _champion_scores(scores: DataFrame, champs: DataFrame) -> DataFrame:
 
 def _champions_fixed(scores: DataFrame) -> DataFrame:
     """Champion table with its lineage cut, so later reports do not re-evaluate every model."""
-    return champion_table(scores).checkpoint()
+    return cut_lineage(champion_table(scores))
 
 
 def champion_oot_metrics(spark: SparkSession, folder: str) -> DataFrame:

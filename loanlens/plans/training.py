@@ -31,7 +31,7 @@ from loanlens.operators.split import split_rows_table
 from loanlens.plans.prepare import Prepared, prepare
 from loanlens.plans.features import FeatureSpecModel
 from loanlens.plans.stages import DerivedColumns, DropColumns, FillNumeric, OrdinalCodes, PopulationScaler
-from loanlens.session import job_dir
+from loanlens.session import cut_lineage, job_dir
 from loanlens.sources.tables import folder_tag, oot_table, train_table
 
 ID, LABEL = presets.ID_COL, presets.LABEL_COL
@@ -130,8 +130,8 @@ class TrainingData:
         self.prepared: Prepared = prepare(train_table(spark, folder), oot_table(spark, folder))
         split = split_rows_table(self.prepared.train, out_cols=None)
         # Cut the lineage of the split: every candidate fit reads it.
-        self.split = split.checkpoint()
-        self.train_part = with_weights(self.split.where(F.col("split") == "train")).checkpoint()
+        self.split = cut_lineage(split)
+        self.train_part = cut_lineage(with_weights(self.split.where(F.col("split") == "train")))
         self.validation = self.split.where(F.col("split") == "validation")
         self.numeric, self.text = feature_columns(self.prepared.train)
         self.n_train = self.train_part.count()

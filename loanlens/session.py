@@ -68,3 +68,9 @@ CODE_TAG = _code_tag()
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared folder for one job's outputs, per code version."""
     return "/".join([shared_dir(spark), f"loanlens-{CODE_TAG}", *parts])
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder (reliable, not executor-local)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
