@@ -71,8 +71,8 @@ def _profiles(column: pa.ChunkedArray) -> np.ndarray:
 
 def fit_language_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", rows_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on ``rows_per_language`` documents at most of each non-null language, chosen by a hash of the id."""
-    named = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-    sample = label_sample(named.where("text is not null"), F.col("lang"), rows_per_language).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    named = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(language_column).alias("label")).where("text is not null")
+    sample = label_sample(named, named, rows_per_language).toArrow().sort_by("doc_id")
     labels = np.array(sample["label"].to_pylist(), dtype=object)
     languages = sorted(set(labels))
     families = sorted({language_family(x) for x in languages})

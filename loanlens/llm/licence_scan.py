@@ -70,7 +70,8 @@ def fit_licence_model(docs: DataFrame, id_column: str = "doc_id", text_column: s
     triples = NGram(n=3, inputCol="words", outputCol="triples")
     tokens = Pipeline(stages=[_word_steps()[0], triples]).fit(known)
     named = F.broadcast(tokens.transform(known).select(F.explode("triples").alias("triple")).groupBy().agg(F.collect_set("triple").alias("named")))
-    drawn = label_sample(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), F.when(F.col("text").isNotNull(), 1), SAMPLE_DOCUMENTS)
+    own = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    drawn = label_sample(own, own.where("text is not null").select("doc_id", F.lit(UNKNOWN).alias("label")), SAMPLE_DOCUMENTS)
     plain = tokens.transform(paragraphs(drawn, "doc_id", "text")).crossJoin(named).where(~F.arrays_overlap("triples", "named"))
     plain = plain.orderBy(F.xxhash64("doc_id", "paragraph"), "doc_id", "paragraph").limit(SAMPLE_PARAGRAPHS)
     unknown = cut_lineage(plain.select(F.lit(UNKNOWN).alias("family"), "line", (F.pmod(F.xxhash64("line"), F.lit(3)) == 0).alias("held_out")))

@@ -7,13 +7,12 @@ explain most of what is left then get tables of their own.  A score is a sum of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.linear_models import sigmoid
@@ -96,24 +95,23 @@ def _between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
 
 
-def fit_quality_model(docs: DataFrame, label: Column, id_column: str = "doc_id", text_column: str = "text", rows_per_label: int = SAMPLE_PER_LABEL) -> AdditiveModel:
-    """Fit on the features of ``rows_per_label`` documents at most of each label, 0 and 1.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id", text_column: str = "text", rows_per_label: int = SAMPLE_PER_LABEL) -> AdditiveModel:
+    """Fit on the features of ``rows_per_label`` documents at most of each label.
 
-    Documents are chosen by a hash of the id; rows whose label is null are left out.  The
-    score estimates the chance of label 1 at the labels' shares among all labelled rows.
+    ``labels`` has the id and a label, 1 for good and 0 for bad; nulls are left out.
+    Documents are chosen by a hash of the id.  The score estimates the chance of label 1
+    at the labels' shares among all labelled rows.
     """
-    labelled = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), label.cast("int").alias("own_label"))
-    sample = label_sample(labelled, F.col("own_label"), rows_per_label)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = text_features(batch.column(1))
-            lists = pa.ListArray.from_arrays(np.arange(0, features.size + 1, len(FEATURES), dtype=np.int32), features.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), lists], ["doc_id", "label", "features"])
-
-    id_type = labelled.schema["doc_id"].dataType.simpleString()
-    rows = sample.select("doc_id", "text", "label").mapInArrow(measure, f"doc_id {id_type}, label int, features array<double>").toArrow().sort_by("doc_id")
-    shares = {r["own_label"]: r["count"] for r in labelled.where("own_label is not null").groupBy("own_label").count().collect()}
+    known = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
+    shares = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+
+    @F.arrow_udf("array<double>")
+    def measure(text: pa.Array) -> pa.Array:
+        features = text_features(text)
+        return pa.ListArray.from_arrays(np.arange(0, features.size + 1, len(FEATURES), dtype=np.int32), features.ravel())
+
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows = label_sample(texts, known, rows_per_label).select("doc_id", "label", measure("text").alias("features")).toArrow().sort_by("doc_id")
     features = np.array(rows["features"].to_pylist(), dtype=float).reshape(-1, len(FEATURES))
     positive = np.array(rows["label"].to_pylist(), dtype=float)
     weight = np.array([shares[int(y)] / max((positive == y).sum(), 1) for y in positive])
@@ -183,16 +181,12 @@ def _pair_tree(cell: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) ->
     return best
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Score every whole text: one row per input row, ``doc_id, score`` (0 to 1).
-
-    Null and empty texts get the score of all-zero features.  Other columns aren't read.
-    """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, model: AdditiveModel, text: Column) -> Column:
+    """Score (0 to 1) of every whole text; null and empty texts get that of all-zero features."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(text_features(batch.column(1))))], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(text_features(text)))
 
-    return texts.mapInArrow(score, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double")
+    return score(text)

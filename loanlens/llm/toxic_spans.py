@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.linear_models import fit_logistic, sigmoid
@@ -148,11 +148,15 @@ def words_of_toxic_texts(features: np.ndarray, text: np.ndarray, toxic: np.ndarr
     return toxic[text] & marked[features].any(axis=1)
 
 
-def fit_span_model(docs: DataFrame, label: Column, id_column: str = "doc_id", text_column: str = "text", rows_per_label: int = SAMPLE_PER_LABEL) -> SpanModel:
-    """Fit on ``rows_per_label`` documents at most of each label, 1 for toxic, chosen by a hash of the id."""
-    labelled = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), label.cast("int").alias("own_label")).where("text is not null")
-    shares = {r["own_label"]: r["count"] for r in labelled.where("own_label is not null").groupBy("own_label").count().collect()}
-    sample = label_sample(labelled, F.col("own_label"), rows_per_label).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+def fit_span_model(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id", text_column: str = "text", rows_per_label: int = SAMPLE_PER_LABEL) -> SpanModel:
+    """Fit on ``rows_per_label`` documents at most of each label, chosen by a hash of the id.
+
+    ``labels`` has the id and a label, 1 for toxic and 0 for clean; nulls are left out.
+    """
+    known = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
+    shares = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("text is not null")
+    sample = label_sample(texts, known, rows_per_label).toArrow().sort_by("doc_id")
     toxic = np.array(sample["label"].to_pylist(), dtype=np.int64) == 1
     model = SpanModel(np.zeros(1 << BUCKET_BITS), -4.0, np.zeros((2, 2)), (np.zeros(3), -4.0))
     if toxic.all() or not toxic.any():
