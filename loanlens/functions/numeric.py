@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
+WHITE_SPACE = " \t\n\r\f\v"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number, possibly written with a zero fraction such as "12.0".
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
@@ -41,13 +42,13 @@ def nan_to_null(c) -> Column:
 
 def parse_decimal(c) -> Column:
     """Text to double: trimmed decimal text becomes its number, anything else null."""
-    t = F.trim(_col(c).cast("string"))
+    t = F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_whole(c) -> Column:
     """Text to long: trimmed whole-number text (``12`` or ``12.0``) becomes its value."""
-    t = F.trim(_col(c).cast("string"))
+    t = F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
     digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
     as_long = digits.try_cast("long")
     from_exp = t.try_cast("double")

@@ -1,7 +1,7 @@
 """Approximate evaluation and profiling for very large tables.
 
-They bound the state each group needs: AUC from a score histogram of fixed
-resolution, quantiles from ``percentile_approx`` sketches, distinct counts from
+They bound the state each group needs: AUC from a histogram at
+score quantiles, quantiles from ``percentile_approx`` sketches, distinct counts from
 HyperLogLog++ sketches.
 """
 
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators import evaluation as ev
+from loanlens.operators.joins import join_keys
 
-# Scores are binned to this many decimals; pairs in one bin count as ties.
-AUC_HISTOGRAM_PLACES = 6
+# Quantile bins for the approximate AUC; pairs in one bin count as ties.
+AUC_BINS = 1023
 # Sketch accuracy of the quantiles: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
@@ -23,17 +24,23 @@ DISTINCT_RSD = 0.01
 
 
 def approx_auc(
-    df: DataFrame, by: Sequence[str], label: str = "Response", score: str = "score",
-    places: int = AUC_HISTOGRAM_PLACES,
+    df: DataFrame, by: Sequence[str], label: str = "Response", score: str = "score", bins: int = AUC_BINS,
 ) -> DataFrame:
-    """ROC AUC per group with scores binned to ``places`` decimals.
+    """ROC AUC per group with scores binned at ``bins`` approximate quantiles of the group.
 
-    A group of scores in [0, 1] has at most ``10^places + 1`` bins whatever its
-    size, so the ranking works on a bounded table per group.  Only responder and
-    non-responder pairs that share a bin but differ in score are misjudged, each by
-    one half.  Null exactly when a class is absent.  Columns: group, auc.
+    A bin holds about one row in ``bins`` or a single score, whatever the range of the
+    scores, so the ranking works on a bounded table per group.  Only responder and
+    non-responder pairs that share a bin but differ in score are misjudged, each by one
+    half: at most ``1 / bins`` of all pairs.  Null exactly when a class is absent.
+    Columns: group, auc.
     """
-    binned = df.withColumn(score, F.round(F.col(score), places))
+    shares = F.array(*[F.lit((k + 1) / (bins + 1)) for k in range(bins)])
+    bounds = df.groupBy(*by).agg(F.percentile_approx(score, shares, 10 * bins).alias("__bounds"))
+    # Binary search for the number of bounds below the score, in halving steps.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bins.bit_length()))])
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= F.size("__bounds")) & (F.get("__bounds", at + step - 1) < F.col(score)), at + step).otherwise(at))
+    binned = join_keys(df, bounds, by).withColumn(score, F.when(F.col(score).isNotNull(), place.cast("double"))).drop("__bounds")
     return ev.roc_auc(binned, by, label, score).select(*by, "auc")
 
 

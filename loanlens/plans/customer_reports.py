@@ -21,8 +21,8 @@ from loanlens.operators.columns import align_to, log_columns, monetary_columns,
 from loanlens.operators.correlation import correlation_pairs, correlation_prune, pair_correlation
 from loanlens.operators.joins import broadcast_if_small
 from loanlens.operators.split import balanced_weights, split_rows_table
-from loanlens.session import cut_lineage
-from loanlens.sources.tables import branch_table, oot_table, train_table
+from loanlens.session import cut_lineage, job_dir
+from loanlens.sources.tables import branch_table, folder_tag, oot_table, train_table
 
 ID, LABEL = presets.ID_COL, presets.LABEL_COL
 
@@ -190,8 +190,16 @@ def redundancy_decision(train: DataFrame) -> DataFrame:
 
 
 def tenure_redundancy(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether tenure in months duplicates tenure in days and is dropped from both tables."""
-    return redundancy_decision(train_table(spark, folder))
+    """Whether tenure in months duplicates tenure in days: one row, ``r, drop_vintage``.
+
+    Both tables are stored for later steps, without the months if they are dropped.
+    """
+    tables = {presets.TRAIN_TABLE: train_table(spark, folder), presets.OOT_TABLE: oot_table(spark, folder)}
+    decision = cut_lineage(redundancy_decision(tables[presets.TRAIN_TABLE]).select("r", F.col("dropped").alias("drop_vintage")))
+    dropped = [presets.VINTAGE_COL] if decision.first()["drop_vintage"] else []
+    for name, table in tables.items():
+        table.drop(*dropped).write.mode("overwrite").parquet(job_dir(spark, "tenure_checked", folder_tag(folder), name))
+    return decision
 
 
 def _numeric(df: DataFrame) -> list[str]:
@@ -228,9 +236,8 @@ def money_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def logged_money(spark: SparkSession, folder: str) -> DataFrame:
     """Key and the log columns of the training extract's money columns."""
-    df = train_table(spark, folder)
-    money = [r["column_name"] for r in money_columns(spark, folder).collect()]
-    return log_columns(df.select(ID, *money), money)
+    money = list(presets.LOGGED_MONEY)
+    return log_columns(train_table(spark, folder).select(ID, *money), money)
 
 
 def name_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from loanlens.operators.approx import approx_auc, approx_quantile_edges
 from loanlens.operators.joins import broadcast_if_small, join_keys
 from loanlens.operators.selection import champions, leaderboard
 from loanlens.session import cut_lineage, job_dir
-from loanlens.sources.sinks import write_partitioned
+from loanlens.sources.sinks import write_each_run
 from loanlens.sources.tables import branch_table, folder_tag, scores_table
 
 GROUP = list(ev.GROUP)
@@ -149,8 +149,8 @@ def champion_oot_metrics(spark: SparkSession, folder: str) -> DataFrame:
     champs = _champions_fixed(scores)
     champ_scores = _champion_scores(scores, champs).where(F.col("dataset") == "OOT")
     out = job_dir(spark, "run_reports", folder_tag(folder))
-    write_partitioned(_confusion_rows(champ_scores), f"{out}/confusion_oot", "run_id")
-    write_partitioned(_decile_rows(champ_scores), f"{out}/deciles_oot", "run_id")
+    write_each_run(_confusion_rows(champ_scores), f"{out}/confusion_oot", "run_id")
+    write_each_run(_decile_rows(champ_scores), f"{out}/deciles_oot", "run_id")
     return _metric_rows(champ_scores)
 
 
@@ -225,10 +225,11 @@ def save_run_report(spark: SparkSession, folder: str, out_dir: str | None = None
     scores = _scores(spark, folder)
     out = out_dir or job_dir(spark, "run_reports", folder_tag(folder))
     runs = scores.select("run_id").distinct()
+    names = [r["run_id"] for r in runs.collect()]
     counts = []
     for name, table in run_report_tables(scores).items():
         path = f"{out}/{name}"
-        write_partitioned(table, path, "run_id")
+        write_each_run(cut_lineage(table), path, "run_id", names)
         written = spark.read.parquet(path)
         c = join_keys(written, runs, ["run_id"]).groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"))
         counts.append(c.select("run_id", F.lit(name).alias("report"), F.col("row_count").cast("long")))

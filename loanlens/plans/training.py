@@ -10,6 +10,7 @@ preparation stages too, so scoring a raw batch is a single ``transform``.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,7 +32,7 @@ from loanlens.operators.split import split_rows_table
 from loanlens.plans.prepare import Prepared, prepare
 from loanlens.plans.features import FeatureSpecModel
 from loanlens.plans.stages import DerivedColumns, DropColumns, FillNumeric, OrdinalCodes, PopulationScaler
-from loanlens.session import cut_lineage, job_dir
+from loanlens.session import cut_lineage, job_dir, path_kind
 from loanlens.sources.tables import folder_tag, oot_table, train_table
 
 ID, LABEL = presets.ID_COL, presets.LABEL_COL
@@ -128,11 +129,12 @@ class TrainingData:
         self.spark = spark
         self.folder = folder
         self.prepared: Prepared = prepare(train_table(spark, folder), oot_table(spark, folder))
-        split = split_rows_table(self.prepared.train, out_cols=None)
+        # The raw rows are split, as the split report does, and then prepared part by part.
         # Cut the lineage of the split: every candidate fit reads it.
-        self.split = cut_lineage(split)
-        self.train_part = cut_lineage(with_weights(self.split.where(F.col("split") == "train")))
-        self.validation = self.split.where(F.col("split") == "validation")
+        self.split = cut_lineage(split_rows_table(train_table(spark, folder), out_cols=None))
+        parts = {p: self.prepared.model.transform(self.split.where(F.col("split") == p).drop("split")) for p in ("train", "validation")}
+        self.train_part = cut_lineage(with_weights(parts["train"]))
+        self.validation = parts["validation"]
         self.numeric, self.text = feature_columns(self.prepared.train)
         self.n_train = self.train_part.count()
 
@@ -154,18 +156,9 @@ def _model_dir(spark: SparkSession, folder: str, name: str) -> str:
     return job_dir(spark, "models", folder_tag(folder), name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def candidate_model(spark: SparkSession, folder: str, name: str, data: TrainingData | None = None) -> PipelineModel:
-    """The saved full pipeline of candidate ``name``, fitting and saving it when absent."""
+    """Fit candidate ``name`` on today's tables and save its full pipeline."""
     path = _model_dir(spark, folder, name)
-    if _exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
     data = data or TrainingData(spark, folder)
     model = data.full_model(data.fit(name))
     model.write().overwrite().save(path)
@@ -173,7 +166,7 @@ def candidate_model(spark: SparkSession, folder: str, name: str, data: TrainingD
 
 
 def score_oot_with(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Fit (or load) candidate ``name`` and score every raw OOT row with its full pipeline."""
+    """Fit candidate ``name`` and score every raw OOT row with its full pipeline."""
     model = candidate_model(spark, folder, name)
     scored = probability_of_one(model.transform(oot_table(spark, folder)))
     return scored.select(ID, LABEL, "predicted_proba")
@@ -218,7 +211,7 @@ def train_select_report_run(
     scored = []
     for name in names:
         model = model_part(PipelineModel.load(_model_dir(spark, folder, name)))
-        val = probability_of_one(model.transform(data.validation.drop("split")))
+        val = probability_of_one(model.transform(data.validation))
         scored.append(val.select(F.lit(name).alias("model_name"), F.lit("Validation").alias("dataset"), ID, LABEL,
                                  F.col("predicted_proba").alias("score")))
     val_scores = scored[0]
@@ -255,27 +248,27 @@ def train_select_report_run(
 def champion_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
     """The saved champion and its name, running the training job first when none is saved."""
     path = _model_dir(spark, folder, "champion")
-    if not _exists(spark, f"{path}/metadata"):
+    if path_kind(spark, f"{path}/metadata") is None:
         train_select_report_run(spark, folder)
     name = spark.read.json(_model_dir(spark, folder, "champion_name")).collect()[0]["champion"]
     return PipelineModel.load(path), name
 
 
 def run_training_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the training job and return its validation leaderboard with the champion marked."""
+    """Run the training job: one metrics row per candidate on validation, one for the champion on OOT."""
     tables = train_select_report_run(spark, folder)
-    return tables["metrics_validation"].withColumn("champion", F.col("rank") == 1)
+    columns = ["Dataset", "Model", "AUC", "Accuracy", "Precision", "Recall", "F1", "KS", "Lift_Top10"]
+    return tables["metrics_validation"].select(columns).unionByName(tables["metrics_oot"].select(columns))
 
 
 def candidate_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the five candidates on one training split and evaluate each on the validation part."""
     data = TrainingData(spark, folder)
-    missing = [n for n in presets.MODEL_ORDER if not _exists(spark, f"{_model_dir(spark, folder, n)}/metadata")]
-    fit_candidates(spark, folder, data, missing, len(missing))
+    fit_candidates(spark, folder, data, presets.MODEL_ORDER, len(presets.MODEL_ORDER))
     scored = None
     for name in presets.MODEL_ORDER:
-        model = model_part(candidate_model(spark, folder, name, data))
-        val = probability_of_one(model.transform(data.validation.drop("split")))
+        model = model_part(PipelineModel.load(_model_dir(spark, folder, name)))
+        val = probability_of_one(model.transform(data.validation))
         s = val.select(F.lit(name).alias("model_name"), F.lit("Validation").alias("dataset"), ID, LABEL,
                        F.col("predicted_proba").alias("score"))
         scored = s if scored is None else scored.unionByName(s)
@@ -285,18 +278,24 @@ def candidate_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    """Weighted L2 logistic regression on standardised drivers: one row per model input
-    slot with its coefficient, then the intercept."""
-    model = candidate_model(spark, folder, "logistic")
-    lr = model.stages[-1]
-    schema = model.transform(oot_table(spark, folder).limit(0)).schema
-    attrs = schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
-    slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
-    coefs = lr.coefficients.toArray().tolist()
-    names = [n for _, n in slots] if len(slots) == len(coefs) else [f"feature_{i}" for i in range(len(coefs))]
-    rows = [(n.replace("__z", "").replace("__ohe", ""), float(v)) for n, v in zip(names, coefs)]
-    rows.append(("intercept", float(lr.intercept)))
-    return spark.createDataFrame(rows, "term string, coefficient double")
+    """Coefficients of the weighted L2 logistic model on the standardised drivers."""
+    return fit_driver_coefficients(train_table(spark, folder), presets.LOGISTIC_DRIVERS)
+
+
+def fit_driver_coefficients(train: DataFrame, drivers: Sequence[str]) -> DataFrame:
+    """Fit on every row: one row per driver and one for the intercept, ``term, coefficient``.
+
+    Nulls count as 0.  The objective is half the squared coefficients plus the sum of
+    class-balanced log losses; MLlib divides that sum by the weights' total, the number
+    of rows, hence the penalty of one over it.
+    """
+    filled = train.select(LABEL, *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in drivers))
+    stats = filled.agg(F.count(F.lit(1)).alias("n"), *(f(c).alias(f"{k}{c}") for c in drivers for k, f in (("m_", F.mean), ("s_", F.stddev_pop)))).first()
+    scaled = filled.select(LABEL, *(((F.col(c) - stats[f"m_{c}"]) / (stats[f"s_{c}"] or 1.0)).alias(c) for c in drivers))
+    rows = VectorAssembler(inputCols=list(drivers), outputCol="features").transform(cut_lineage(with_weights(scaled)))
+    fitted = LogisticRegression(labelCol="__label", weightCol="weight", regParam=1 / stats["n"], standardization=False, tol=1e-12, maxIter=500).fit(rows)
+    found = [*zip(drivers, fitted.coefficients.toArray().tolist(), strict=True), ("intercept", float(fitted.intercept))]
+    return train.sparkSession.createDataFrame(found, "term string, coefficient double")
 
 
 def batch_score_oot(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,15 @@ RUN_REPORTS = (
     "confusion_oot",
     "metadata",
 )
+
+# Money columns of the training extract whose logarithms are reported.
+LOGGED_MONEY = (
+    "OFFER_AMT", "FINAL_SALARY", "TOTAL_EMI_AMT", "PREMIUM_SEGMENT_SCORE", "INVESTMENT_BAL",
+    "AVG_MONTHLY_CREDIT_TURNOVER_LAST_6_MONTHS",
+)
+
+# Drivers of the plain logistic model, in the order in which coefficients are reported.
+LOGISTIC_DRIVERS = (
+    "AGE", "OFFER_AMT", "FINAL_IRR", "FOIR", "FINAL_SALARY", "TOTAL_EMI_AMT", "VINTAGE_DAYS", "CREDIT_CARD_FLAG",
+    "PREMIUM_SEGMENT_SCORE",
+)

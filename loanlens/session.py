@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 _OWN_DIRS: dict[int, str] = {}
 
 
-def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
+def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
     """Settings the jobs are written for: adaptive execution with skew handling."""
     return {
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
@@ -26,7 +26,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
     }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loanlens") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 200, app: str = "loanlens") -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in recommended_conf(shuffle_partitions).items():
         builder = builder.config(key, value)
@@ -36,13 +36,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, saved models and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session names none
-    (a local run) is a fresh temporary folder made and registered as checkpoint dir.
+    It is the cluster's ``spark.checkpoint.dir``.  Where a local session names none, a
+    fresh temporary folder is made; a cluster without one is an error, since executors
+    would write to their own disks.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         key = id(spark)
         if key not in _OWN_DIRS:
             _OWN_DIRS[key] = tempfile.mkdtemp(prefix="loanlens-")
@@ -52,6 +55,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder`` or, where nothing is at ``path``, None; for any store Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(target):
+        return None
+    return "folder" if store.getFileStatus(target).isDirectory() else "file"
+
+
 def _code_tag() -> str:
     """Hash of this package's source, so outputs of one code version are never reused by another."""
     h = hashlib.sha1()
