@@ -148,9 +148,10 @@ def champion_oot_metrics(spark: SparkSession, folder: str) -> DataFrame:
     scores = _scores(spark, folder)
     champs = _champions_fixed(scores)
     champ_scores = _champion_scores(scores, champs).where(F.col("dataset") == "OOT")
+    runs = [r["run_id"] for r in champs.select("run_id").collect()]
     out = job_dir(spark, "run_reports", folder_tag(folder))
-    write_each_run(_confusion_rows(champ_scores), f"{out}/confusion_oot", "run_id")
-    write_each_run(_decile_rows(champ_scores), f"{out}/deciles_oot", "run_id")
+    write_each_run(_confusion_rows(champ_scores), f"{out}/confusion_oot", "run_id", runs)
+    write_each_run(_decile_rows(champ_scores), f"{out}/deciles_oot", "run_id", runs)
     return _metric_rows(champ_scores)
 
 
