@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens import presets
-from loanlens.functions.numeric import log_amount, parse_decimal
+from loanlens.functions.numeric import log_amount
 
 
 def shorten_name(name: str, max_len: int = presets.MAX_NAME_LEN) -> str:
@@ -49,11 +49,6 @@ def shorten_columns(df: DataFrame, max_len: int = presets.MAX_NAME_LEN) -> DataF
     return df.toDF(*shortened_names(df.columns, max_len))
 
 
-def coerce_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the named text columns into doubles; text that is not a number becomes null."""
-    targets = set(columns)
-    return df.select(*[parse_decimal(F.col(f"`{c}`")).alias(c) if c in targets else F.col(f"`{c}`") for c in df.columns])
-
 
 def align_to(df: DataFrame, schema: T.StructType, keep_absent_label: str | None = None) -> DataFrame:
     """Project ``df`` onto ``schema``: same order and types, extra columns dropped.

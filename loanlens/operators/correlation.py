@@ -167,6 +167,10 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numeric = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     schema = ", ".join(f"{k} array<double>" for k in _STATS)
     partials = numeric.mapInPandas(_partition_moments(p), schema)
+    # Moments of no rows, so that an empty table has its pairs too.
+    start = {"lo": "inf", "hi": "-inf"}
+    nothing = spark.range(1).select(*[F.array_repeat(F.lit(float(start.get(k, 0))), p * p).alias(k) for k in _STATS])
+    partials = partials.unionByName(nothing)
     # Two-level merge: at most MERGE_FANOUT partials reach the final group, however many tasks read the data.
     bucket = F.abs(F.xxhash64(*[F.col(k) for k in _STATS])) % F.lit(MERGE_FANOUT)
     level = partials.groupBy(bucket.alias("__b")).applyInPandas(_combine_partials(p), schema)

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanlens import presets
 from loanlens.functions.numeric import round_half_away
@@ -176,14 +175,6 @@ def low_variety(df: DataFrame, max_distinct: int = presets.ZERO_VAR_MAX_DISTINCT
     )
 
 
-def numeric_columns(df: DataFrame, exclude: Sequence[str] = (presets.ID_COL,)) -> list[str]:
-    """Columns of any numeric type, in table order."""
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in skip]
-
-
-def text_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
 def moment_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:

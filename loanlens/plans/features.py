@@ -18,7 +18,6 @@ only out-of-time rows are fully unseen by this step.
 
 from __future__ import annotations
 
-import json
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -208,7 +207,3 @@ class FeatureSpecModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             elif name in exprs:
                 out.append(exprs[name].alias(name))
         return df.select(*out)
-
-
-def spec_json(model: FeatureSpecModel) -> str:
-    return json.dumps(model.spec(), indent=2)

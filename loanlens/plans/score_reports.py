@@ -9,16 +9,17 @@ DuckDB over the same tables and serve as the tests' expected answers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.numeric import safe_ratio
 from loanlens.operators import evaluation as ev
 from loanlens.operators.approx import approx_auc, approx_quantile_edges
 from loanlens.operators.joins import broadcast_if_small, join_keys
 from loanlens.operators.selection import champions, leaderboard
 from loanlens.session import cut_lineage, job_dir
 from loanlens.sources.sinks import write_each_run
-from loanlens.sources.tables import branch_table, folder_tag, scores_table
+from loanlens.sources.tables import arrivals_table, branch_table, folder_tag, scores_table
 
 GROUP = list(ev.GROUP)
 
@@ -269,6 +270,71 @@ def approx_decile_edges_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return approx_quantile_edges(_scores(spark, folder), GROUP)
 
 
+def champion_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Champion AUC on out-of-time customers by branch region and month of arrival.
+
+    A customer who arrived more than once counts in the first month; unknown regions
+    and months are groups of their own.
+    """
+    scores = _scores(spark, folder)
+    champs = _champions_fixed(scores)
+    branches = broadcast_if_small(branch_table(spark, folder).select(F.col("branch_code").alias("BRANCH_CODE"), "region"))
+    months = arrivals_table(spark, folder).groupBy("DUMMY_ID").agg(F.date_format(F.min("arrived_on"), "yyyy-MM").alias("arrival_month"))
+    rows = _champion_scores(scores, champs).where(F.col("dataset") == "OOT").join(branches, "BRANCH_CODE", "left").join(months, "DUMMY_ID", "left")
+    auc = ev.roc_auc(rows, ["run_id", "model_name", "region", "arrival_month"])
+    return auc.select(
+        "run_id", F.col("model_name").alias("Champion_Model"), "region", "arrival_month", "rows", "responders",
+        (F.col("responders") / F.col("rows")).alias("response_rate"), "auc",
+    )
+
+
+def champion_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each champion's threshold of best F1 on validation, with its results there and out of time.
+
+    Equal F1 goes to the greater score.  Both steps read the gains table, so every
+    distinct score is tried without another pass over the rows.
+    """
+    scores = _scores(spark, folder)
+    gains = cut_lineage(ev.gains_table(_champion_scores(scores, _champions_fixed(scores)), GROUP))
+    f1 = F.lit(2.0) * F.col("cum_responders") / (F.col("cum_rows") + F.col("total_pos"))
+    best = gains.where(F.col("dataset") == "Validation").groupBy("run_id").agg(F.max(F.struct(f1.alias("f1"), "score")).alias("best"))
+    flagged = F.col("score") >= F.col("threshold")
+    cells = (
+        join_keys(gains, best.select("run_id", F.col("best.score").alias("threshold")), ["run_id"])
+        .groupBy(*GROUP, "threshold")
+        .agg(
+            F.coalesce(F.sum(F.when(flagged, F.col("rows"))), F.lit(0)).alias("flagged"),
+            F.coalesce(F.sum(F.when(flagged, F.col("responders"))), F.lit(0)).alias("hits"),
+            F.sum("responders").alias("responders"),
+        )
+    )
+    return cells.select(
+        "run_id", F.col("model_name").alias("Model"), F.col("dataset").alias("Dataset"), "threshold", "flagged",
+        safe_ratio(F.col("hits"), F.col("flagged")).alias("precision"),
+        safe_ratio(F.col("hits"), F.col("responders")).alias("recall"),
+        safe_ratio(F.lit(2.0) * F.col("hits"), F.col("flagged") + F.col("responders")).alias("f1"),
+    )
+
+
+def run_decile_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How out-of-time customers move between the deciles of successive runs' champions.
+
+    Runs follow each other by their latest scoring time.  One row per pair of runs and
+    pair of deciles, with the customers and, of these, the later run's responders.
+    """
+    scores = _scores(spark, folder)
+    times = scores.groupBy("run_id").agg(F.max("scored_at").alias("scored_at"))
+    later = F.lead("run_id").over(Window.orderBy("scored_at", "run_id")).alias("later_run")
+    follows = times.select(F.col("run_id").alias("earlier_run"), later).where("later_run is not null")
+    oot = _champion_scores(scores, _champions_fixed(scores)).where(F.col("dataset") == "OOT")
+    deciles = cut_lineage(ev.score_deciles(oot, GROUP, keep=["DUMMY_ID", "Response"]).select("run_id", "DUMMY_ID", "Response", "Decile"))
+    before = deciles.select(F.col("run_id").alias("earlier_run"), "DUMMY_ID", F.col("Decile").alias("earlier_decile")).join(follows, "earlier_run")
+    after = deciles.select(F.col("run_id").alias("later_run"), "DUMMY_ID", "Response", F.col("Decile").alias("later_decile"))
+    return before.join(after, ["later_run", "DUMMY_ID"]).groupBy("earlier_run", "later_run", "earlier_decile", "later_decile").agg(
+        F.count("*").alias("customers"), F.count_if(F.col("Response") == 1).alias("responders")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected answers in DuckDB SQL over the same tables.
 # ---------------------------------------------------------------------------
@@ -502,3 +568,50 @@ SELECT run_id, model_name, dataset, region, n AS rows, p AS responders, CAST(p /
        CASE WHEN p = 0 OR n = p THEN NULL
             ELSE CAST((rank_sum - p * (p + 1) / 2.0) / (p * (n - p)) AS DOUBLE) END AS auc
 FROM agg"""
+
+CHAMPION_STABILITY_SQL = _with(_SCORED, _AUC_BODY, _CHAMPION) + """, arrived AS (
+  SELECT DUMMY_ID, strftime(min(arrived_on), '%Y-%m') AS arrival_month FROM oot_arrivals GROUP BY DUMMY_ID
+), placed AS (
+  SELECT s.run_id, c.Champion_Model, b.region, a.arrival_month, s.score, s.Response
+  FROM scored s JOIN champion c ON c.run_id = s.run_id AND c.Champion_Model = s.model_name
+  LEFT JOIN branch_master b ON b.branch_code = s.BRANCH_CODE LEFT JOIN arrived a ON a.DUMMY_ID = s.DUMMY_ID
+  WHERE s.dataset = 'OOT'
+), placed_ranks AS (
+  SELECT *, rank() OVER (PARTITION BY run_id, region, arrival_month ORDER BY score)
+    + (count(*) OVER (PARTITION BY run_id, region, arrival_month, score) - 1) / 2.0 AS r FROM placed
+)
+SELECT run_id, Champion_Model, region, arrival_month, count(*) AS rows, count(*) FILTER (WHERE Response = 1) AS responders,
+       count(*) FILTER (WHERE Response = 1) / count(*) AS response_rate,
+       CASE WHEN count(*) FILTER (WHERE Response = 1) IN (0, count(*)) THEN NULL
+            ELSE CAST((sum(r) FILTER (WHERE Response = 1) - count(*) FILTER (WHERE Response = 1) * (count(*) FILTER (WHERE Response = 1) + 1) / 2.0)
+              / (count(*) FILTER (WHERE Response = 1) * count(*) FILTER (WHERE Response <> 1)) AS DOUBLE) END AS auc
+FROM placed_ranks GROUP BY ALL"""
+
+CHAMPION_THRESHOLDS_SQL = _with(_SCORED, _AUC_BODY, _CHAMPION) + """, judged AS (
+  SELECT s.* FROM scored s JOIN champion c ON c.run_id = s.run_id AND c.Champion_Model = s.model_name
+), tried AS (
+  SELECT t.run_id, t.score AS threshold,
+         2.0::DOUBLE * count(*) FILTER (WHERE Response = 1 AND j.score >= t.score)
+           / (count(*) FILTER (WHERE j.score >= t.score) + count(*) FILTER (WHERE Response = 1)) AS f1
+  FROM (SELECT DISTINCT run_id, score FROM judged WHERE dataset = 'Validation') t
+  JOIN judged j ON j.run_id = t.run_id AND j.dataset = 'Validation' GROUP BY t.run_id, t.score
+), chosen AS (
+  SELECT run_id, threshold FROM tried QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) = 1
+), threshold_cells AS (
+  SELECT run_id, model_name, dataset, threshold, count(*) FILTER (WHERE score >= threshold) AS flagged,
+         count(*) FILTER (WHERE score >= threshold AND Response = 1) AS hits, count(*) FILTER (WHERE Response = 1) AS responders
+  FROM judged JOIN chosen USING (run_id) GROUP BY ALL
+)
+SELECT run_id, model_name AS Model, dataset AS Dataset, threshold, flagged, coalesce(hits / nullif(flagged, 0), 0) AS precision,
+       coalesce(hits / nullif(responders, 0), 0) AS recall, coalesce(2 * hits / nullif(flagged + responders, 0), 0) AS f1
+FROM threshold_cells"""
+
+RUN_DECILE_MIGRATION_SQL = _with(_SCORED, _AUC_BODY, _CHAMPION, _DECILES) + """, follows AS (
+  SELECT run_id AS earlier_run, lead(run_id) OVER (ORDER BY max(scored_at), run_id) AS later_run FROM model_scores GROUP BY run_id
+), champion_places AS (
+  SELECT d.* FROM deciles d JOIN champion c ON c.run_id = d.run_id AND c.Champion_Model = d.model_name WHERE d.dataset = 'OOT'
+)
+SELECT f.earlier_run, f.later_run, a.Decile AS earlier_decile, b.Decile AS later_decile, count(*) AS customers,
+       count(*) FILTER (WHERE b.Response = 1) AS responders
+FROM follows f JOIN champion_places a ON a.run_id = f.earlier_run
+JOIN champion_places b ON b.run_id = f.later_run AND b.DUMMY_ID = a.DUMMY_ID GROUP BY ALL"""

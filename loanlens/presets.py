@@ -14,6 +14,7 @@ OOT_TABLE = "customer_pl_oot"
 BATCH_LINES_TABLE = "batch_file_lines"
 SCORES_TABLE = "model_scores"
 BRANCH_TABLE = "branch_master"
+ARRIVALS_TABLE = "oot_arrivals"
 
 # Basic eligibility rule: inclusive ranges on age and rate, a strict bound on the offer.
 AGE_RANGE = (18, 80)
@@ -76,17 +77,6 @@ SEED = 42
 # Tokens that mean a missing value in delivered CSV files.
 CSV_NULL_TOKENS = ("", "NA", "null", "n/a", "NULL", "NaN")
 
-# Report tables written per training run.
-RUN_REPORTS = (
-    "metrics_validation",
-    "metrics_oot",
-    "deciles_validation",
-    "deciles_oot",
-    "confusion_validation",
-    "confusion_oot",
-    "metadata",
-)
-
 # Money columns of the training extract whose logarithms are reported.
 LOGGED_MONEY = (
     "OFFER_AMT", "FINAL_SALARY", "TOTAL_EMI_AMT", "PREMIUM_SEGMENT_SCORE", "INVESTMENT_BAL",

@@ -34,6 +34,10 @@ def branch_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, presets.BRANCH_TABLE)
 
 
+def arrivals_table(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, presets.ARRIVALS_TABLE)
+
+
 def folder_tag(folder: str) -> str:
     """Short stable tag of a data folder, to keep outputs of different inputs apart."""
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]

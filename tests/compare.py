@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("customer_pl_train", "customer_pl_oot", "batch_file_lines", "model_scores", "branch_master")
+TABLES = ("customer_pl_train", "customer_pl_oot", "batch_file_lines", "model_scores", "branch_master", "oot_arrivals")
 
 
 def data_dir(scale: str) -> str:

@@ -45,6 +45,9 @@ CASES = [
     (sr.champion_confusion, sr.CHAMPION_CONFUSION_REPORT_SQL),
     (sr.run_summary, sr.RUN_SUMMARY_SQL),
     (sr.region_metrics, sr.REGION_MODEL_METRICS_SQL),
+    (sr.champion_stability, sr.CHAMPION_STABILITY_SQL),
+    (sr.champion_thresholds, sr.CHAMPION_THRESHOLDS_SQL),
+    (sr.run_decile_migration, sr.RUN_DECILE_MIGRATION_SQL),
 ]
 
 
