@@ -18,7 +18,6 @@ only out-of-time rows are fully unseen by this step.
 
 from __future__ import annotations
 
-
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
