@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from loanlens import presets
 from loanlens.functions.numeric import round_half_even, safe_ratio
-from loanlens.operators.joins import join_keys
+from loanlens.operators.joins import broadcast_if_small, join_keys
 from loanlens.operators.ranking import DEFAULT_SPLIT_ROWS, positions, running_totals
+from loanlens.session import cut_lineage
 
 GROUP = ("run_id", "model_name", "dataset")
+# Most groups whose decile edges (eleven numbers each) are sent to the score rows.
+BROADCAST_GROUPS = 100_000
 
 
 def scored_rows(df: DataFrame, score: str = "score") -> DataFrame:
@@ -338,10 +341,12 @@ def score_deciles(
 
     A row's bin is the number of distinct edges strictly below its score, at least
     1, so bins are right-closed and the lowest edge falls in bin 1.  Groups with a
-    single distinct score have no bins and give no rows.
+    single distinct score have no bins and give no rows.  The edges go to the score
+    rows, which stay where they are, unless there are very many groups.
     """
     by = list(by)
-    edges = decile_edges(df, by, score, split_rows).where(F.size("edges") >= 2).select(*by, "edges")
+    edges = cut_lineage(decile_edges(df, by, score, split_rows).where(F.size("edges") >= 2).select(*by, "edges"))
+    edges = broadcast_if_small(edges, BROADCAST_GROUPS)
     rows = join_keys(scored_rows(df, score).select(*by, *keep, score), edges, by)
     below = F.size(F.filter(F.col("edges"), lambda e: e < F.col(score)))
     decile = (F.lit(11) - F.greatest(F.lit(1), below)).cast("int")

@@ -112,3 +112,14 @@ def test_approximations_stay_within_bounds(spark):
         below = sum(1 for s in scores if s < r["edge"])
         at_most = sum(1 for s in scores if s <= r["edge"])
         assert below <= (r["q"] + 0.01) * n and at_most >= (r["q"] - 0.01) * n
+
+
+def test_deciles_leave_score_rows_in_place(spark, tiny):
+    scores = spark.read.parquet(f"{tiny}/model_scores.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ev.score_deciles(scores)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
