@@ -216,23 +216,27 @@ def top_fraction(
     denominator: int = 10,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     gains: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The first ``floor(n / denominator)`` rows of each group by score descending, then id.
 
     The position of a row is the number of rows with a higher score plus its place
     by id among the rows tied with it.  Only scores whose tie starts inside the top
-    part are ranked by id, and a large tie is split like any other hot group.
-    Columns: group, id, score, label, position.
+    part are ranked by id, and a large tie is split like any other hot group.  Each
+    group's lowest such score goes to the score rows, so the others are never shuffled.
+    Columns: group, id, score, label, those of ``keep``, position.
     """
     by = list(by)
-    g = gains if gains is not None else gains_table(df, by, label, score, split_rows=split_rows)
+    g = gains if gains is not None else cut_lineage(gains_table(df, by, label, score, split_rows=split_rows))
     g = g.withColumn("__k", F.floor(F.col("total_rows") / F.lit(denominator)))
     g = g.withColumn("__above", F.col("cum_rows") - F.col("rows"))
     cand = g.where(F.col("__above") < F.col("__k")).select(*by, score, "__above", "__k")
-    rows = join_keys(scored_rows(df, score).select(*by, id_col, score, label), cand, [*by, score])
+    lowest = cut_lineage(cand.groupBy(*by).agg(F.min(score).alias("__lowest")))
+    rows = join_keys(scored_rows(df, score).select(*by, id_col, score, label, *keep), broadcast_if_small(lowest, BROADCAST_GROUPS), by)
+    rows = join_keys(rows.where(F.col(score) >= F.col("__lowest")).drop("__lowest"), cand, [*by, score])
     ranked = positions(rows, [*by, score], id_col, name="__tie", split_rows=split_rows)
     ranked = ranked.withColumn("position", (F.col("__above") + F.col("__tie")).cast("int"))
-    return ranked.where(F.col("position") <= F.col("__k")).select(*by, id_col, score, label, "position")
+    return ranked.where(F.col("position") <= F.col("__k")).select(*by, id_col, score, label, *keep, "position")
 
 
 def top_decile_lift(
@@ -277,8 +281,8 @@ def evaluate(
     """One metrics row per group: AUC, Accuracy, Precision, Recall, F1, KS to 4 places and
     Lift_Top10 to 2 places, exact ties to even; a null metric stays null."""
     by = list(by)
-    # One gains table feeds AUC, KS and the top-decile ranking.
-    g = gains_table(df, by, label, score, split_rows=split_rows)
+    # One gains table, computed once, feeds AUC, KS and the top-decile ranking.
+    g = cut_lineage(gains_table(df, by, label, score, split_rows=split_rows))
     auc = roc_auc(df, by, label, score, gains=g).select(*by, "auc")
     ks = ks_statistic(df, by, label, score, gains=g)
     cm = classification_metrics(df, by, label, score, threshold)

@@ -7,9 +7,11 @@ for shares of the total), so it scales with the table and never gathers rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens import presets
 from loanlens.functions.numeric import round_half_away
@@ -143,13 +145,34 @@ def cohort_response(df: DataFrame, predicate: Column, label: str = presets.LABEL
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column: column_name, distinct_count.
 
-    One aggregation; Spark expands each row once per column and de-duplicates
-    (column, value) pairs map-side before the shuffle.  Text compares exactly.
+    Columns of one type are stacked as (column, value) pairs, which are de-duplicated
+    map-side before the shuffle, so no row is copied in full.  Text compares exactly.
     """
-    cols = df.columns
-    row = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(cols)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("n")) for i, c in enumerate(cols)])
-    return row.select(F.explode(pairs).alias("p")).select("p.column_name", F.col("p.n").cast("long").alias("distinct_count"))
+    by_type: dict[str, list[str]] = {}
+    for f in df.schema.fields:
+        by_type.setdefault(f.dataType.simpleString(), []).append(f.name)
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
+    counts = []
+    for cols in by_type.values():
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols])
+        values = df.select(F.explode(pairs).alias("p")).select("p.*").where("value is not null").distinct()
+        counts.append(values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")))
+    found = names.join(reduce(DataFrame.unionByName, counts), "column_name", "left")
+    return found.select("column_name", F.coalesce("n", F.lit(0)).cast("long").alias("distinct_count"))
+
+
+def describe_columns(df: DataFrame) -> DataFrame:
+    """One row per column: position, column_name, column_type (long, double or string), row_count, null_count, distinct_count."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(df.columns)])
+    facts = []
+    for i, f in enumerate(df.schema.fields):
+        kind = "long" if isinstance(f.dataType, T.IntegralType) else "double" if isinstance(f.dataType, T.NumericType) else "string"
+        facts.append(F.struct(
+            F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(kind).alias("column_type"),
+            F.col("n").alias("row_count"), (F.col("n") - F.col(f"c{i}")).alias("null_count"),
+        ))
+    described = row.select(F.explode(F.array(*facts)).alias("f")).select("f.*").join(distinct_counts(df), "column_name")
+    return described.select("position", "column_name", "column_type", "row_count", "null_count", "distinct_count")
 
 
 def low_variety(df: DataFrame, max_distinct: int = presets.ZERO_VAR_MAX_DISTINCT) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from loanlens import presets
 from loanlens.operators import evaluation as ev
+from loanlens.operators.profiling import distinct_counts
 from loanlens.operators.split import split_rows_table
 from loanlens.plans.prepare import Prepared, prepare
 from loanlens.plans.features import FeatureSpecModel
@@ -37,6 +38,9 @@ from loanlens.sources.tables import folder_tag, oot_table, train_table
 
 ID, LABEL = presets.ID_COL, presets.LABEL_COL
 
+# Most distinct values of a text feature.
+MAX_CATEGORIES = 100_000
+
 # Model sizes of the candidates.
 LOGISTIC_MAX_ITER = 1000
 TREE_DEPTH = 8
@@ -79,6 +83,14 @@ def classifier(name: str, n_train: int, seed: int = presets.SEED):
     raise ValueError(f"unknown model {name}")
 
 
+def check_categories(df: DataFrame, text: Sequence[str], limit: int = MAX_CATEGORIES) -> None:
+    """Raise an error if a text feature has more values than Spark's driver may be sent for indexing."""
+    if text:
+        too_many = distinct_counts(df.select(*text)).where(F.col("distinct_count") > limit).collect()
+        if too_many:
+            raise ValueError(f"over {limit} distinct values in text features: {[r['column_name'] for r in too_many]}")
+
+
 def model_pipeline(name: str, numeric: list[str], text: list[str], n_train: int) -> Pipeline:
     """Feature encoding and the classifier ``name`` as one Pipeline."""
     idx = [f"{c}__idx" for c in text]
@@ -136,6 +148,7 @@ class TrainingData:
         self.train_part = cut_lineage(with_weights(parts["train"]))
         self.validation = parts["validation"]
         self.numeric, self.text = feature_columns(self.prepared.train)
+        check_categories(self.train_part, self.text)
         self.n_train = self.train_part.count()
 
     def fit(self, name: str) -> PipelineModel:
@@ -334,6 +347,7 @@ def assembled_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """
     prepared = prepare(train_table(spark, folder), oot_table(spark, folder))
     numeric, text = feature_columns(prepared.train)
+    check_categories(prepared.train, text)
     n = 1
     out = None
     for encoding, name in (("scaled_one_hot", "logistic"), ("ordinal_codes", "decision_tree")):
