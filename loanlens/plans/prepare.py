@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import presets
+from loanlens.operators.profiling import describe_columns
 from loanlens.plans.customer_reports import diagnostics, redundancy_decision
 from loanlens.plans.features import FeatureSpec, FeatureSpecModel
 from loanlens.plans.stages import DerivedColumns, DropColumns
 from loanlens.session import job_dir
+from loanlens.sources.exact_csv import read_exact_csv, write_exact_csv
 from loanlens.sources.tables import folder_tag, oot_table, train_table
 
 
@@ -108,3 +110,15 @@ def prepare_features_run(spark: SparkSession, folder: str, out_dir: str | None =
             )
         )
     return rows[0].unionByName(rows[1])
+
+
+def csv_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand both processed tables to training as CSV files; describe each column as read back."""
+    p = prepared_from_folder(spark, folder)
+    out = job_dir(spark, "handover", folder_tag(folder))
+    found = []
+    for name, df in (("processed_train", p.train), ("processed_oot", p.oot)):
+        df = df.select(presets.ID_COL, *[c for c in df.columns if c != presets.ID_COL])
+        write_exact_csv(df, f"{out}/{name}")
+        found.append(describe_columns(read_exact_csv(spark, f"{out}/{name}", df.schema)).select(F.lit(name).alias("table_name"), "*"))
+    return found[0].unionByName(found[1])

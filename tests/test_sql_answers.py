@@ -7,6 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duckdb_answer
+from loanlens.plans import campaigns
 from loanlens.plans import customer_reports as cr
 from loanlens.plans import score_reports as sr
 
@@ -48,6 +49,7 @@ CASES = [
     (sr.champion_stability, sr.CHAMPION_STABILITY_SQL),
     (sr.champion_thresholds, sr.CHAMPION_THRESHOLDS_SQL),
     (sr.run_decile_migration, sr.RUN_DECILE_MIGRATION_SQL),
+    (campaigns.campaign_call_list, campaigns.CALL_LIST_SQL),
 ]
 
 
