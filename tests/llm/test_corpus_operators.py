@@ -88,6 +88,27 @@ def test_repeated_spans(spark):
     assert all(got[k].text == t for k, t in rows if k != 2)
 
 
+def test_repeated_passages_without_punctuation(spark):
+    rng = random.Random(9)
+    rows, passages = [], {}
+    for k in range(0, 120, 2):
+        own = [[f"{side}{k}x{n}" for n in range(rng.randint(0, 15))] for side in "abcd"]
+        passages[k] = [f"p{k}x{rng.randrange(10**6)}" for _ in range(50)]
+        rows += [(k, " ".join(own[0] + passages[k] + own[1])), (k + 1, " ".join(own[2] + passages[k] + own[3]))]
+    got = {r.doc_id: r for r in drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    for k, passage in passages.items():
+        left = set(got[k + 1].text.split())
+        assert got[k].text == texts[k] and len(left & set(passage)) <= 30 and set(texts[k + 1].split()) - set(passage) <= left
+
+
+def test_repeated_sentences_go_to_their_last_word(spark):
+    passage = " ".join(f"w{k}" for k in range(20)) + ". So it, is. "
+    rows = [(1, f"One. {passage}Here it ends"), (2, f"Two. {passage}There it goes on")]
+    got = {r.doc_id: r for r in drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[2].text, got[2].sentences, got[2].removed_sentences) == ("Two. There it goes on", 5, 3)
+
+
 def test_benchmark_leaks_in_any_order(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     words = item.split()
