@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept and returns a DataFrame, which is
 written as Parquet and read again for the next.  All but the last return documents; the
 last returns the mix: each chosen document with the number of its copies.
+
+The first stage numbers the rows in the column ``ROW``, which the last one removes.  Rows
+are told apart by it, since ids can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -22,6 +25,12 @@ from loanlens.session import cut_lineage, job_dir
 from loanlens.sources.tables import read_table
 
 BROADCAST_IDS = 1_000_000
+ROW = "__row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row; unless an earlier stage has given them, they are written once so that they hold."""
+    return docs if ROW in docs.columns else cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -33,7 +42,8 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents whose quality score is below the limit."""
     model = jobs.trained_quality_model(spark, docs, folder)
-    return docs.where(quality_score(spark, model, F.col("text")) >= jobs.MIN_QUALITY)
+    good = docs.where(quality_score(spark, model, F.col("text")) >= jobs.MIN_QUALITY)
+    return good.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +63,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Choose documents, some of them several times, so that sources meet their weights."""
-    mix = mix_sources(docs).where("copies > 0").select("doc_id", "copies", F.col("taken").alias("taken_words"))
-    return docs.join(mix, "doc_id")
+    docs = numbered(docs)
+    mix = mix_sources(docs, id_column=ROW).where("copies > 0").select(F.col("doc_id").alias(ROW), "copies", F.col("taken").alias("taken_words"))
+    return docs.join(mix, ROW).drop(ROW)
 
 
 STAGES = [
