@@ -34,9 +34,9 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` isn't in ``dropped``; up to a million ids (8 MB) go to the documents, more are joined by a shuffle."""
-    ids = cut_lineage(dropped.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(docs.columns)
+    """Documents whose ``ROW`` isn't in ``dropped``; up to a million numbers (8 MB) go to the documents, more are joined by a shuffle."""
+    rows = cut_lineage(dropped.select(ROW).distinct())
+    return docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows, ROW, "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,18 +47,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep one document of each text, the one with the largest id."""
+    docs = numbered(docs)
+    found = exact_duplicates(docs.select(F.struct("doc_id", ROW).alias("key"), "text"), id_column="key")
+    return without(docs, found.where("not kept").select(f"doc_id.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    docs = numbered(docs)
+    return without(docs, near_duplicates(docs, id_column=ROW).where("not kept").withColumnRenamed("doc_id", ROW))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents that contain benchmark items."""
-    return without(docs, benchmark_leaks(docs, read_table(spark, folder, "benchmark")))
+    docs = numbered(docs)
+    return without(docs, benchmark_leaks(docs, read_table(spark, folder, "benchmark"), id_column=ROW).withColumnRenamed("doc_id", ROW))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,16 @@ def test_mix_keeps_rows_with_missing_and_repeated_ids(spark):
     found = got.collect()
     assert Counter((r.doc_id, r.text) for r in found) == Counter(r[:2] for r in rows)
     assert {(r.copies, r.taken_words) for r in found} == {(1, 3)}
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark, tmp_path):
+    one, two, three, leak = (" ".join(f"{c}{k}" for k in range(40)) for c in "abcd")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (2, two + " end"), (2, three), (3, leak), (3, "short text"), (None, leak + " more")]
+    spark.createDataFrame([(7, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(k, t, "en", "s") for k, t in rows], SCHEMA)
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert Counter(r.text for r in exact.collect()) == Counter({t for _, t in rows})
+    near = corpus_pipeline.drop_near_copies(spark, exact, "")
+    assert sorted(r.text[0] for r in near.collect()) == ["a", "b", "c", "d", "s"]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, near, str(tmp_path))
+    assert sorted(r.text[0] for r in clean.collect()) == ["a", "b", "c", "s"]
