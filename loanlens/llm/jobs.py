@@ -64,9 +64,14 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def length_preference(text: Column) -> Column:
+    """Inclusion weight that grows with the root of the text's length, from 0.5 up to 1,000 bytes to 2 from 16,000 on."""
+    return F.least(F.greatest(F.sqrt(F.octet_length(text) / 4000), F.lit(0.5)), F.lit(2.0))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes, at weights 1, 2 and 3 in turn."""
-    return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    """How many words of each document a mix of all sources takes, at weights 1, 2 and 3 in turn; longer ones are likelier."""
+    return mix_sources(read_table(spark, folder, "documents"), preference=length_preference(F.col("text"))).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,6 +139,14 @@ def test_source_mix_meets_targets(spark):
         assert all(r.taken <= 3 * r.size for r in own)
 
 
+def test_source_mix_takes_longer_documents_more_often(spark, tmp_path):
+    rows = [(2000 * (s == "b") + k, "w " * (4000 if k < 50 else 250), s) for s in "ab" for k in range(850)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = [r for r in jobs.source_mix(spark, str(tmp_path)).collect() if r.doc_id < 2000]
+    long, short = (np.mean([r.copies for r in got if r.size == size]) for size in (4000, 250))
+    assert long > short + 0.3 and abs(sum(r.taken for r in got) - got[0].target) <= 250
+
+
 def test_preferences_give_conversations_back(spark):
     schema = "conv_id long, turn int, role string, text string"
     good = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 2, "user", None), (2, 0, None, "x"), (3, 0, "user", "same"), (None, 0, "user", "lost")]
