@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.benchmark_leaks import benchmark_leaks
 from loanlens.llm.exact_duplicates import exact_duplicates
+from loanlens.llm.filter_audit import audit_filters
+from loanlens.llm.fingerprint_groups import fingerprint_groups
 from loanlens.llm.language_id import fit_language_model, identify_languages
+from loanlens.llm.lexical_search import search_documents
 from loanlens.llm.licence_scan import fit_licence_model, scan_licences
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.quality_gam import AdditiveModel, fit_quality_model, quality_score
@@ -89,3 +92,18 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of all with the same text."""
     return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Majority-bit fingerprint of every document and the group of those at most two bits apart."""
+    return fingerprint_groups(read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
