@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -86,3 +87,14 @@ def cut_lineage(df):
     """Checkpoint ``df`` into the shared checkpoint folder (reliable, not executor-local)."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stage_table(df):
+    """Write ``df`` as Parquet into the shared folder and read it back.
+
+    Like a checkpoint this cuts the lineage, but Spark then knows the table's size and can
+    broadcast a small one instead of shuffling both sides of a join.
+    """
+    path = job_dir(df.sparkSession, "staged", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
