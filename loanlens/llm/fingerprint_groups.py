@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.components import connected_components
-from loanlens.session import cut_lineage
+from loanlens.llm.components import connected_components, join_locally
+from loanlens.session import stage_table
 
 BITS = 64
 LINK_BITS = 2
@@ -62,15 +62,15 @@ def fingerprint_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
             prints = np.array([majority_bits(text.as_py(), shingle_words) for text in batch.column(1)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
 
-    marked = cut_lineage(texts.mapInArrow(fingerprints, f"doc_id {id_type}, print long"))
-    prints = cut_lineage(marked.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    linked = connected_components(close_prints(prints.select("print"))).withColumnRenamed("node", "print")
-    placed = prints.join(linked, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    firsts = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    # Most fingerprints have no link: only those of a component need to look its name up.
-    alone = placed.join(linked.select("print"), "print", "left_anti").select("print", "copies", F.col("first_id").alias("component_id"))
-    named = placed.join(linked.select("print"), "print", "left_semi").join(firsts, "component").select("print", "copies", "component_id")
-    found = _look_up(marked, cut_lineage(alone.unionByName(named)))
+    marked = stage_table(texts.mapInArrow(fingerprints, f"doc_id {id_type}, print long"))
+    prints = stage_table(marked.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    links = join_locally(stage_table(close_prints(prints.select("print"))))
+    linked = connected_components(links, keep=stage_table).withColumnRenamed("node", "print")
+    members = prints.join(linked, "print")
+    names = members.groupBy("component").agg(F.min("first_id").alias("least_id"))
+    named = prints.join(members.join(names, "component").select("print", "component", "least_id"), "print", "left")
+    component = F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("least_id"))
+    found = _look_up(marked, stage_table(named.select("print", "copies", component.alias("component_id"))))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -107,7 +107,7 @@ def close_prints(prints: DataFrame) -> DataFrame:
     groups = cheapest_search(sample, prints.count())
     places = [_places_to_look(group, bits, threshold) for group, (bits, threshold) in enumerate(groups)]
     bucket = ["group", "value"]
-    looks = cut_lineage(prints.select("print", F.inline(F.flatten(F.array(*places)))))
+    looks = stage_table(prints.select("print", F.inline(F.flatten(F.array(*places)))))
     sizes = looks.where("filed").groupBy(*bucket).agg(F.count("*").alias("members"))
     # A crowded bucket is dealt over several tasks.
     crowded = sizes.where(F.col("members") > NEIGHBOURS).select(*bucket, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
