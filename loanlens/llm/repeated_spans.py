@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.token_arrays import mix64, odd_numbers, text_blocks, word_bounds, word_hashes
+from loanlens.session import stage_table
 
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
 _ENDS_SENTENCE[[ord(c) for c in ".!?,;:"]] = True
@@ -35,8 +36,9 @@ def drop_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
     stay null.  Rows that repeat an id share what is removed; rows without an id are not
     compared.  Other columns are not read.
 
-    Runs are counted with map-side aggregation, so a passage that very many documents
-    share is no hot key there; the join back to its places only filters.
+    Runs are counted by their hashes alone, with map-side aggregation, so a passage that
+    very many documents share is no hot key there.  Places are compared for repeated runs
+    only.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -52,8 +54,9 @@ def drop_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     spans = texts.where("doc_id is not null").mapInArrow(runs, f"run long, doc_id {id_type}, begin int, stop int")
     place = F.struct("doc_id", "begin")
-    repeated = spans.groupBy("run").agg(F.min(place).alias("first_place"), F.count("*").alias("places")).where("places > 1")
-    later = spans.join(repeated.select("run", "first_place"), "run").where(place != F.col("first_place"))
+    repeated = spans.groupBy("run").count().where("count > 1").select("run")
+    places = stage_table(spans.join(repeated, "run", "left_semi"))
+    later = places.join(places.groupBy("run").agg(F.min(place).alias("first_place")), "run").where(place != F.col("first_place"))
     cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "stop")).alias("cuts"))
     columns = F.transform("cuts", lambda c: c["begin"]), F.transform("cuts", lambda c: c["stop"])
 
