@@ -35,8 +35,8 @@ candidates AS (
     JOIN eligible e ON e.DUMMY_ID = s.DUMMY_ID
     WHERE s.dataset = 'OOT' AND s.score IS NOT NULL
 )
-SELECT c.DUMMY_ID, c.BRANCH_CODE, b.region, b.city_tier, c.score, CAST(c.position AS INT) AS position,
-    CAST(row_number() OVER (PARTITION BY c.BRANCH_CODE ORDER BY c.position) AS INT) AS branch_position
+SELECT c.DUMMY_ID, c.BRANCH_CODE, b.region, b.city_tier, c.score, c.position,
+    row_number() OVER (PARTITION BY c.BRANCH_CODE ORDER BY c.position) AS branch_position
 FROM candidates c LEFT JOIN branch_master b ON b.branch_code = c.BRANCH_CODE
 WHERE c.position <= c.n // 10
 """
@@ -62,7 +62,7 @@ def campaign_call_list(spark: SparkSession, folder: str) -> DataFrame:
     ordered = positions(first, ["BRANCH_CODE"], "position", name="branch_position")
     branches = broadcast_if_small(branch_table(spark, folder).select(F.col("branch_code").alias("__code"), "region", "city_tier"))
     listed = ordered.join(branches, F.col("BRANCH_CODE") == F.col("__code"), "left").select(
-        ID, "BRANCH_CODE", "region", "city_tier", "score", "position", F.col("branch_position").cast("int"),
+        ID, "BRANCH_CODE", "region", "city_tier", "score", F.col("position").cast("long"), F.col("branch_position").cast("long"),
     )
     path = job_dir(spark, "campaigns", folder_tag(folder), "call_list")
     listed.write.mode("overwrite").parquet(path)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens import presets
-from loanlens.functions.numeric import DECIMAL_PATTERN, log_amount, parse_decimal
+from loanlens.functions.numeric import log_amount, parse_decimal
 from loanlens.operators.columns import log_name, shortened_names
 from loanlens.operators.correlation import correlation_pairs, correlation_prune
 
@@ -72,7 +72,7 @@ class FeatureSpec(Estimator, DefaultParamsReadable, DefaultParamsWritable):
             aggs += [F.count(col).alias(f"nn{i}"), F.min(col).alias(f"lo{i}"), F.max(col).alias(f"hi{i}")]
             if c in text:
                 num = parse_decimal(col)
-                aggs += [F.count_if(F.trim(col).rlike(DECIMAL_PATTERN)).alias(f"ok{i}"),
+                aggs += [F.count(num).alias(f"ok{i}"),
                          F.min(num).alias(f"clo{i}"), F.max(num).alias(f"chi{i}")]
         row = x.agg(*aggs).collect()[0]
         rows = row["__rows"]

@@ -22,6 +22,8 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # The keys of all lines ever received outgrow the heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -65,6 +67,13 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if store.getFileStatus(target).isDirectory() else "file"
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and time of change of the file at ``path``; the same as long as nobody replaces it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def _code_tag() -> str:
     """Hash of this package's source, so outputs of one code version are never reused by another."""
     h = hashlib.sha1()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -85,7 +86,7 @@ def test_split_keeps_shares_and_ignores_partitioning(spark):
     rows += [(7, 1, 1.0)] * 25  # a large group of identical copies
     df = spark.createDataFrame(rows, "DUMMY_ID long, Response long, x double")
     a = split_rows_table(df, chunk=4)
-    b = split_rows_table(df.repartition(5), split_rows=10, chunk=4)
+    b = split_rows_table(df.repartition(5), chunk=4)
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.count() == df.count()
     counts = {(r["Response"], r["split"]): r["count"] for r in a.groupBy("Response", "split").count().collect()}
@@ -94,3 +95,22 @@ def test_split_keeps_shares_and_ignores_partitioning(spark):
     q = validation_quotas({0: n0, 1: n1})
     assert counts[(0, "validation")] == q[0] and counts[(1, "validation")] == q[1]
     assert counts[(0, "train")] == n0 - q[0] and counts[(1, "train")] == n1 - q[1]
+
+
+def test_split_marks_rows_where_they_stand(spark):
+    rows = [(k, k % 3 if k % 7 else None, "same" if k < 500 else f"r{k}") for k in range(900)]
+    rows += [(1, 1, "copy")] * 400
+    df = spark.createDataFrame(rows, "DUMMY_ID long, Response long, note string")
+    got = Counter(map(tuple, split_rows_table(df, out_cols=None, chunk=50).collect()))
+    again = Counter(map(tuple, split_rows_table(df.repartition(7, "note"), out_cols=None, chunk=50).collect()))
+    assert got == again
+    kept = Counter()
+    for (*row, _), n in got.items():
+        kept[tuple(row)] += n
+    assert kept == Counter(rows)
+    per_class = Counter(r[1] for r in rows)
+    quotas = validation_quotas(per_class)
+    chosen = Counter()
+    for (_, response, _, split), n in got.items():
+        chosen[response] += n * (split == "validation")
+    assert chosen == quotas

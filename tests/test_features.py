@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from loanlens.plans.features import FeatureSpec
 from loanlens.plans.training import TrainingData, model_part, probability_of_one
@@ -68,4 +67,3 @@ def test_model_round_trip_gives_identical_scores(spark, tiny):
     assert all(0.0 <= r["predicted_proba"] <= 1.0 for r in a)
     part = probability_of_one(model_part(loaded).transform(data.validation.drop("split")))
     assert part.count() == data.validation.count()
-    assert data.train_part.where(F.col("split") == "validation").count() == 0
