@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from loanlens import presets
 from loanlens.operators import evaluation as ev
 from loanlens.operators.profiling import distinct_counts
-from loanlens.operators.split import split_rows_table
+from loanlens.operators.split import in_fixed_order, split_rows_table
+from loanlens.plans.leafwise_boosting import LeafwiseBoosting
 from loanlens.plans.prepare import Prepared, prepare
 from loanlens.plans.features import FeatureSpecModel
 from loanlens.plans.stages import DerivedColumns, DropColumns, FillNumeric, OrdinalCodes, PopulationScaler
@@ -41,13 +42,16 @@ ID, LABEL = presets.ID_COL, presets.LABEL_COL
 # Most distinct values of a text feature.
 MAX_CATEGORIES = 100_000
 
+# Slot of the models that the training job saves.
+INCUMBENT = "incumbent"
+
 # Model sizes of the candidates.
 LOGISTIC_MAX_ITER = 1000
 TREE_DEPTH = 8
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 DEEP_BOOST = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3}
-LIGHT_BOOST = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 20, "maxBins": 255}
+LIGHT_BOOST = {"rounds": 100, "rate": 0.1, "maxLeaves": 31, "minRows": 20, "maxBins": 255}
 
 
 def feature_columns(processed: DataFrame) -> tuple[list[str], list[str]]:
@@ -79,7 +83,7 @@ def classifier(name: str, n_train: int, seed: int = presets.SEED):
     if name == "boosted_deep":
         return GBTClassifier(lossType="logistic", **DEEP_BOOST, **common)
     if name == "boosted_light":
-        return GBTClassifier(lossType="logistic", **LIGHT_BOOST, **common)
+        return LeafwiseBoosting(featuresCol="features", labelCol="__label", **LIGHT_BOOST)
     raise ValueError(f"unknown model {name}")
 
 
@@ -135,17 +139,21 @@ def probability_of_one(df: DataFrame) -> DataFrame:
 
 
 class TrainingData:
-    """Processed tables, the stratified split of processed train, and the preparation model."""
+    """Processed tables, the stratified split of processed train, and the preparation model.
+
+    ``train`` takes the place of the folder's training extract where given.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, train: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
-        self.prepared: Prepared = prepare(train_table(spark, folder), oot_table(spark, folder))
+        train = train_table(spark, folder) if train is None else train
+        self.prepared: Prepared = prepare(train, oot_table(spark, folder))
         # The raw rows are split, as the split report does, and then prepared part by part.
         # Cut the lineage of the split: every candidate fit reads it.
-        self.split = cut_lineage(split_rows_table(train_table(spark, folder), out_cols=None))
+        self.split = cut_lineage(split_rows_table(train, out_cols=None))
         parts = {p: self.prepared.model.transform(self.split.where(F.col("split") == p).drop("split")) for p in ("train", "validation")}
-        self.train_part = cut_lineage(with_weights(parts["train"]))
+        self.train_part = cut_lineage(with_weights(in_fixed_order(parts["train"])))
         self.validation = parts["validation"]
         self.numeric, self.text = feature_columns(self.prepared.train)
         check_categories(self.train_part, self.text)
@@ -165,8 +173,9 @@ def model_part(full: PipelineModel) -> PipelineModel:
     return PipelineModel(stages=[s for s in full.stages if not isinstance(s, prep)])
 
 
-def _model_dir(spark: SparkSession, folder: str, name: str) -> str:
-    return job_dir(spark, "models", folder_tag(folder), name)
+def _model_dir(spark: SparkSession, folder: str, name: str, slot: str = INCUMBENT) -> str:
+    """Folder of a saved model; each slot has its own candidates and champion."""
+    return job_dir(spark, "models", folder_tag(folder), slot, name)
 
 
 def candidate_model(spark: SparkSession, folder: str, name: str, data: TrainingData | None = None) -> PipelineModel:
@@ -185,7 +194,7 @@ def score_oot_with(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scored.select(ID, LABEL, "predicted_proba")
 
 
-def fit_candidates(spark: SparkSession, folder: str, data: TrainingData, names, parallelism: int) -> None:
+def fit_candidates(spark: SparkSession, folder: str, data: TrainingData, names, parallelism: int, slot: str = INCUMBENT) -> None:
     """Fit and save the named candidates, ``parallelism`` at a time.
 
     Each fit is a sequence of Spark jobs; running several from driver threads lets
@@ -195,7 +204,7 @@ def fit_candidates(spark: SparkSession, folder: str, data: TrainingData, names,
 
     def one(name: str) -> None:
         full = data.full_model(data.fit(name))
-        full.write().overwrite().save(_model_dir(spark, folder, name))
+        full.write().overwrite().save(_model_dir(spark, folder, name, slot))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for f in [pool.submit(one, n) for n in names]:
@@ -204,26 +213,27 @@ def fit_candidates(spark: SparkSession, folder: str, data: TrainingData, names,
 
 def train_select_report_run(
     spark: SparkSession, folder: str, run_id: str | None = None, names=presets.MODEL_ORDER,
-    parallelism: int = len(presets.MODEL_ORDER),
+    parallelism: int = len(presets.MODEL_ORDER), train: DataFrame | None = None, slot: str = INCUMBENT,
 ) -> dict[str, DataFrame]:
     """Fit every candidate on the training part, rank them on validation AUC, keep the
     champion, score OOT with it and write the run's report tables.
 
     The validation and OOT scores are written as a score table of the same shape
     as stored scores (run, model, data set, key, label, score), so the run report
-    comes from the same report code.  Returns the written tables by name.
+    comes from the same report code.  Returns the written tables by name.  ``train`` takes
+    the place of the training extract where given; models and reports are kept per ``slot``.
     """
     from loanlens.plans.score_reports import run_report_tables
     from loanlens.sources.sinks import write_partitioned
 
     run_id = run_id or "run_" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y_%m_%d_%H_%M_%S")
-    data = TrainingData(spark, folder)
-    base = job_dir(spark, "training", folder_tag(folder))
+    data = TrainingData(spark, folder, train)
+    base = job_dir(spark, "training", folder_tag(folder), slot)
     stamp = F.current_timestamp()
-    fit_candidates(spark, folder, data, names, parallelism)
+    fit_candidates(spark, folder, data, names, parallelism, slot)
     scored = []
     for name in names:
-        model = model_part(PipelineModel.load(_model_dir(spark, folder, name)))
+        model = model_part(PipelineModel.load(_model_dir(spark, folder, name, slot)))
         val = probability_of_one(model.transform(data.validation))
         scored.append(val.select(F.lit(name).alias("model_name"), F.lit("Validation").alias("dataset"), ID, LABEL,
                                  F.col("predicted_proba").alias("score")))
@@ -236,11 +246,11 @@ def train_select_report_run(
     from loanlens.plans.score_reports import champion_table
 
     champ = champion_table(stored).collect()[0]["Champion_Model"]
-    champion = PipelineModel.load(_model_dir(spark, folder, champ))
-    champion.write().overwrite().save(_model_dir(spark, folder, "champion"))
+    champion = PipelineModel.load(_model_dir(spark, folder, champ, slot))
+    champion.write().overwrite().save(_model_dir(spark, folder, "champion", slot))
     spark.createDataFrame([(run_id, champ)], "run_id string, champion string").coalesce(1).write.mode(
         "overwrite"
-    ).json(_model_dir(spark, folder, "champion_name"))
+    ).json(_model_dir(spark, folder, "champion_name", slot))
     oot = probability_of_one(champion.transform(oot_table(spark, folder)))
     oot_scores = oot.select(
         F.lit(run_id).alias("run_id"), F.lit(champ).alias("model_name"), F.lit("OOT").alias("dataset"), ID, LABEL,
@@ -258,12 +268,12 @@ def train_select_report_run(
     return out
 
 
-def champion_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
-    """The saved champion and its name, running the training job first when none is saved."""
-    path = _model_dir(spark, folder, "champion")
-    if path_kind(spark, f"{path}/metadata") is None:
+def champion_model(spark: SparkSession, folder: str, slot: str = INCUMBENT) -> tuple[PipelineModel, str]:
+    """The slot's saved champion and its name; the training job runs first when no incumbent is saved."""
+    path = _model_dir(spark, folder, "champion", slot)
+    if slot == INCUMBENT and path_kind(spark, _model_dir(spark, folder, "champion_name")) is None:
         train_select_report_run(spark, folder)
-    name = spark.read.json(_model_dir(spark, folder, "champion_name")).collect()[0]["champion"]
+    name = spark.read.json(_model_dir(spark, folder, "champion_name", slot)).collect()[0]["champion"]
     return PipelineModel.load(path), name
 
 
@@ -334,7 +344,7 @@ def boosted_deep_oot_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_light_oot_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Unweighted boosting, 100 rounds of small trees at rate 0.1, 20 rows per leaf; OOT probabilities."""
+    """Unweighted boosting, 100 rounds at rate 0.1 of trees with up to 31 leaves of 20 rows or more; OOT probabilities."""
     return score_oot_with(spark, folder, "boosted_light")
 
 
