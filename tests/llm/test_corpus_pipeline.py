@@ -13,6 +13,8 @@ def test_mix_keeps_rows_with_missing_and_repeated_ids(spark):
     rows = [(None, "a b c", "en", "s"), (None, "d e f", "en", "s"), (1, "g h i", "en", "s"), (1, "g h i", "en", "s"), (2, "j k l", "en", "s")]
     got = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert got.columns == ["doc_id", "text", "lang", "source", "copies", "taken_words"]
+    clashing = spark.createDataFrame([(*r, "z", "z") for r in rows], SCHEMA + ", copies string, taken_words string")
+    assert Counter(corpus_pipeline.mix_to_weights(spark, clashing, "").collect()) == Counter(got.collect())
     found = got.collect()
     assert Counter((r.doc_id, r.text) for r in found) == Counter(r[:2] for r in rows)
     assert {(r.copies, r.taken_words) for r in found} == {(1, 3)}
