@@ -66,11 +66,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Choose documents, some of them several times, so that sources meet their weights; longer ones are likelier."""
+    """Choose documents, some of them several times, so that sources meet their weights; longer ones are likelier.
+
+    Adds ``copies`` and ``taken_words``, which replace columns of these names.
+    """
     docs = numbered(docs)
     mix = mix_sources(docs, id_column=ROW, preference=jobs.length_preference(F.col("text"))).where("copies > 0")
     mix = mix.select(F.col("doc_id").alias(ROW), "copies", F.col("taken").alias("taken_words"))
-    return docs.join(mix, ROW).drop(ROW)
+    return docs.drop("copies", "taken_words").join(mix, ROW).drop(ROW)
 
 
 STAGES = [
