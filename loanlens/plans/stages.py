@@ -85,6 +85,29 @@ class OrdinalCodes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return df.select("*", *[(F.col(i) + F.lit(0.0)).alias(o, metadata={}) for i, o in pairs])
 
 
+class HashedCodes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Codes text columns by a hash of each value, with no list of values to learn or keep.
+
+    Null has a code of its own.  Values that share a code count as one.
+    """
+
+    inputCols = Param(Params._dummy(), "inputCols", "text columns", typeConverter=TypeConverters.toListString)
+    outputCols = Param(Params._dummy(), "outputCols", "codes from 0 to the number of buckets", typeConverter=TypeConverters.toListString)
+    buckets = Param(Params._dummy(), "buckets", "number of codes for values", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None, buckets=1 << 16):
+        super().__init__()
+        self._setDefault(inputCols=[], outputCols=[], buckets=1 << 16)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        buckets = F.lit(self.getOrDefault(self.buckets))
+        pairs = zip(self.getOrDefault(self.inputCols), self.getOrDefault(self.outputCols))
+        codes = {o: F.coalesce(F.pmod(F.when(F.col(f"`{i}`").isNotNull(), F.xxhash64(f"`{i}`")), buckets), buckets).cast("double") for i, o in pairs}
+        return df.withColumns(codes)
+
+
 class PopulationScaler(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Centres and scales numeric columns by their training mean and population deviation.
 

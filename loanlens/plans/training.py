@@ -33,13 +33,13 @@ from loanlens.operators.split import in_fixed_order, split_rows_table
 from loanlens.plans.leafwise_boosting import LeafwiseBoosting
 from loanlens.plans.prepare import Prepared, prepare
 from loanlens.plans.features import FeatureSpecModel
-from loanlens.plans.stages import DerivedColumns, DropColumns, FillNumeric, OrdinalCodes, PopulationScaler
+from loanlens.plans.stages import DerivedColumns, DropColumns, FillNumeric, HashedCodes, OrdinalCodes, PopulationScaler
 from loanlens.session import cut_lineage, job_dir, path_kind
 from loanlens.sources.tables import folder_tag, oot_table, train_table
 
 ID, LABEL = presets.ID_COL, presets.LABEL_COL
 
-# Most distinct values of a text feature.
+# Text features with more distinct values are coded by hashes, so that no list of values grows with the data.
 MAX_CATEGORIES = 100_000
 
 # Slot of the models that the training job saves.
@@ -87,20 +87,22 @@ def classifier(name: str, n_train: int, seed: int = presets.SEED):
     raise ValueError(f"unknown model {name}")
 
 
-def check_categories(df: DataFrame, text: Sequence[str], limit: int = MAX_CATEGORIES) -> None:
-    """Raise an error if a text feature has more values than Spark's driver may be sent for indexing."""
-    if text:
-        too_many = distinct_counts(df.select(*text)).where(F.col("distinct_count") > limit).collect()
-        if too_many:
-            raise ValueError(f"over {limit} distinct values in text features: {[r['column_name'] for r in too_many]}")
+def wide_categories(df: DataFrame, text: Sequence[str], limit: int | None = None) -> list[str]:
+    """Text features with more values than Spark's driver should be sent for indexing."""
+    if not text:
+        return []
+    return [r["column_name"] for r in distinct_counts(df.select(*text)).where(F.col("distinct_count") > (limit or MAX_CATEGORIES)).collect()]
 
 
-def model_pipeline(name: str, numeric: list[str], text: list[str], n_train: int) -> Pipeline:
-    """Feature encoding and the classifier ``name`` as one Pipeline."""
+def model_pipeline(name: str, numeric: list[str], text: list[str], n_train: int, hashed: Sequence[str] = ()) -> Pipeline:
+    """Feature encoding and the classifier ``name`` as one Pipeline; ``hashed`` text features are coded by hashes."""
     idx = [f"{c}__idx" for c in text]
     stages = [FillNumeric(columns=numeric)]
-    if text:
-        stages.append(StringIndexer(inputCols=text, outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"))
+    listed = [c for c in text if c not in hashed]
+    if listed:
+        stages.append(StringIndexer(inputCols=listed, outputCols=[f"{c}__idx" for c in listed], handleInvalid="keep", stringOrderType="frequencyDesc"))
+    if hashed:
+        stages.append(HashedCodes(inputCols=[*hashed], outputCols=[f"{c}__idx" for c in hashed]))
     if name == "logistic":
         stages.append(PopulationScaler(inputCols=numeric, suffix="__z"))
         inputs = [f"{c}__z" for c in numeric]
@@ -156,11 +158,11 @@ class TrainingData:
         self.train_part = cut_lineage(with_weights(in_fixed_order(parts["train"])))
         self.validation = parts["validation"]
         self.numeric, self.text = feature_columns(self.prepared.train)
-        check_categories(self.train_part, self.text)
+        self.hashed = wide_categories(self.train_part, self.text)
         self.n_train = self.train_part.count()
 
     def fit(self, name: str) -> PipelineModel:
-        return model_pipeline(name, self.numeric, self.text, self.n_train).fit(self.train_part)
+        return model_pipeline(name, self.numeric, self.text, self.n_train, self.hashed).fit(self.train_part)
 
     def full_model(self, fitted: PipelineModel) -> PipelineModel:
         """Preparation stages followed by the fitted model stages."""
@@ -357,11 +359,11 @@ def assembled_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """
     prepared = prepare(train_table(spark, folder), oot_table(spark, folder))
     numeric, text = feature_columns(prepared.train)
-    check_categories(prepared.train, text)
+    hashed = wide_categories(prepared.train, text)
     n = 1
     out = None
     for encoding, name in (("scaled_one_hot", "logistic"), ("ordinal_codes", "decision_tree")):
-        stages = model_pipeline(name, numeric, text, n).getStages()[:-1]
+        stages = model_pipeline(name, numeric, text, n, hashed).getStages()[:-1]
         fitted = Pipeline(stages=stages).fit(prepared.train)
         rows = fitted.transform(prepared.train).select(
             F.lit(encoding).alias("encoding"), ID, LABEL,

@@ -43,8 +43,7 @@ def test_lines_without_a_header_are_kept(spark):
     assert [tuple(r) for r in csv_lines.waiting_lines(lines).collect()] == [("b", 2, "6")]
 
 
-def test_too_many_categories_are_an_error(spark):
-    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None)], "wide string, narrow string")
-    training.check_categories(df, ["wide", "narrow"], limit=3)
-    with pytest.raises(ValueError, match="wide"):
-        training.check_categories(df, ["wide", "narrow"], limit=2)
+def test_only_wide_text_features_are_hashed(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], "wide string, narrow string")
+    assert training.wide_categories(df, ["wide", "narrow"], limit=3) == []
+    assert training.wide_categories(df, ["wide", "narrow"], limit=2) == ["wide"]

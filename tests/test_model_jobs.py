@@ -15,6 +15,7 @@ from loanlens.plans.features import FeatureSpec
 from loanlens.plans.importance import UNCHANGED, champion_importance, one_feature_shuffled
 from loanlens.plans.retraining import promoted_slot, retrain_challenger
 from loanlens.sources.csv_lines import split_fields
+from loanlens.sources.sinks import replace_table
 from loanlens.sources.tables import oot_table
 from loanlens.streaming import batch_files
 
@@ -107,3 +108,23 @@ def test_numbers_between_tabs_count_as_numbers(spark):
     rows = [(k, k % 2, f"\t{k}\n") for k in range(20)]
     spec = FeatureSpec().fit(spark.createDataFrame(rows, "DUMMY_ID long, Response long, SCORE string"))
     assert spec.getOrDefault(spec.coerceColumns) == ["SCORE"]
+
+
+def test_a_feature_with_very_many_values_trains(spark, tiny, monkeypatch):
+    monkeypatch.setattr(training, "MAX_CATEGORIES", 50)
+    data = training.TrainingData(spark, tiny)
+    assert "BRANCH_CODE" in data.hashed and "SEGMENT" not in data.hashed
+    for name in ("decision_tree", "logistic"):
+        scored = training.probability_of_one(data.full_model(data.fit(name)).transform(oot_table(spark, tiny)))
+        assert scored.where("predicted_proba between 0 and 1").count() == oot_table(spark, tiny).count()
+
+
+def test_a_failed_reload_leaves_the_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    replace_table(spark, spark.range(5), "reload_test", path)
+    broken = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        replace_table(spark, broken, "reload_test", path)
+    assert spark.table("reload_test").count() == 5
+    assert replace_table(spark, spark.range(3).withColumn("more", F.lit("x")), "reload_test", path).count() == 3
+    spark.sql("DROP TABLE reload_test")
