@@ -48,6 +48,12 @@ def champion_rows(scores: DataFrame) -> DataFrame:
     return join_keys(scored_rows(scores), champions, ["run_id", "model_name"])
 
 
+def latest_run(scores: DataFrame) -> DataFrame:
+    """The rows of the run that scored last; of several, the one with the greatest name."""
+    latest = scores.groupBy("run_id").agg(F.max("scored_at").alias("at")).orderBy(F.desc("at"), F.desc("run_id")).limit(1)
+    return join_keys(scores, latest.select("run_id"), ["run_id"])
+
+
 def campaign_call_list(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the tenth of eligible out-of-time customers likeliest to respond.
 
@@ -55,9 +61,8 @@ def campaign_call_list(spark: SparkSession, folder: str) -> DataFrame:
     in which a branch calls its own.  A customer is eligible if any delivered row is.
     """
     scores = scores_table(spark, folder)
-    latest = scores.groupBy("run_id").agg(F.max("scored_at").alias("at")).orderBy(F.desc("at"), F.desc("run_id")).limit(1)
     eligible = oot_table(spark, folder).where(eligibility()).select(ID).distinct()
-    candidates = champion_rows(join_keys(scores, latest.select("run_id"), ["run_id"])).where("dataset = 'OOT'")
+    candidates = champion_rows(latest_run(scores)).where("dataset = 'OOT'")
     first = cut_lineage(top_fraction(candidates.join(eligible, ID, "left_semi"), ["run_id"], keep=["BRANCH_CODE"]))
     ordered = positions(first, ["BRANCH_CODE"], "position", name="branch_position")
     branches = broadcast_if_small(branch_table(spark, folder).select(F.col("branch_code").alias("__code"), "region", "city_tier"))
@@ -80,14 +85,38 @@ def calibrate(judged: DataFrame, rows: DataFrame, label: str = LABEL, score: str
     return fit.fit(points).transform(rows)
 
 
-def calibrated_oot_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Response probabilities of out-of-time customers, from each run's champion and its validation rows."""
-    scores = cut_lineage(champion_rows(scores_table(spark, folder)).select("run_id", "dataset", ID, LABEL, "score"))
+def calibrated_rows(scores: DataFrame) -> DataFrame:
+    """Calibrated out-of-time rows of each run's champion, fitted on its validation rows."""
+    scores = cut_lineage(champion_rows(scores).select("run_id", "dataset", ID, LABEL, "score"))
     found = []
     for (run,) in scores.where("dataset = 'Validation'").select("run_id").distinct().collect():
         of_run = scores.where(F.col("run_id") == run)
-        rows = of_run.where("dataset = 'OOT'").select("run_id", ID, "score")
-        found.append(calibrate(of_run.where("dataset = 'Validation'"), rows))
+        found.append(calibrate(of_run.where("dataset = 'Validation'"), of_run.where("dataset = 'OOT'").drop("dataset")))
     if not found:
-        return scores.limit(0).select("run_id", ID, "score", F.col("score").alias("calibrated_proba"))
+        return scores.limit(0).drop("dataset").withColumn("calibrated_proba", F.col("score"))
     return reduce(DataFrame.unionByName, found)
+
+
+def calibrated_oot_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Response probabilities of out-of-time customers, from each run's champion and its validation rows."""
+    return calibrated_rows(scores_table(spark, folder)).select("run_id", ID, "score", "calibrated_proba")
+
+
+def response_by_campaign(customers: DataFrame, deliveries: DataFrame, code: str = "CAMPAIGN_CODE") -> DataFrame:
+    """Responders of each campaign beside the number that their calibrated scores let one expect.
+
+    A customer counts once in every campaign that ``deliveries`` names for them, however often
+    they were delivered; a missing code is a campaign of its own.
+    """
+    members = deliveries.select(ID, code).distinct()
+    found = customers.join(members, ID).groupBy(code).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col(LABEL) == 1).alias("responders"),
+        F.sum("calibrated_proba").alias("expected_responders"),
+    )
+    index = F.when(F.col("expected_responders") != 0, F.col("responders") / F.col("expected_responders"))
+    return found.withColumn("response_index", index)
+
+
+def campaign_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each campaign brought more responders than the latest champion's scores alone promise."""
+    return response_by_campaign(calibrated_rows(latest_run(scores_table(spark, folder))), oot_table(spark, folder))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import presets
+from loanlens.operators.profiling import describe_columns
 from loanlens.session import job_dir
-from loanlens.sources.sinks import replace_table
+from loanlens.sources.csv_files import read_customer_csv
+from loanlens.sources.sinks import replace_table, replace_tables
 from loanlens.sources.tables import folder_tag, oot_table, train_table
 
 
@@ -33,3 +37,16 @@ def load_customer_tables(spark: SparkSession, folder: str) -> DataFrame:
         s = table_summary(stored, name)
         out = s if out is None else out.unionByName(s)
     return out
+
+
+def import_customer_files(spark: SparkSession, files: dict[str, str], base: str) -> DataFrame:
+    """Load plain CSV files (table name: path) into named tables stored under ``base``.
+
+    Each column's type follows from all its values.  No table changes before every file has
+    been read and written, so a load that fails halfway leaves the earlier tables as they
+    were.  One row per table and column: its type, rows, missing fields and distinct values.
+    """
+    loads = {name: (read_customer_csv(spark, path), f"{base}/{name}") for name, path in files.items()}
+    stored = replace_tables(spark, loads)
+    found = [describe_columns(df).select(F.lit(name).alias("table_name"), "*") for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, found)

@@ -23,7 +23,7 @@ LEAST_SHARE = 0.0001
 BINS = 10
 
 
-def _cells(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def value_counts(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Counts per ``keys``, feature and value: numbers in ``number``, other values in ``word``."""
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
     cells = [
@@ -58,7 +58,7 @@ def stability_index(base: DataFrame, batches: DataFrame, features: Sequence[str]
     their own.  Bins that a batch lacks count through one sum per feature, so batches
     are never multiplied with bins.  Columns: key, feature, rows, psi.
     """
-    then, now = cut_lineage(_cells(base, features)), _cells(batches, features, [key])
+    then, now = cut_lineage(value_counts(base, features)), value_counts(batches, features, [key])
     edges = F.broadcast(cut_lineage(bin_edges(then)))  # one row per feature
 
     def binned(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,14 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.functions.numeric import DECIMAL_PATTERN, WHOLE_PATTERN, parse_decimal, parse_whole
+from loanlens.functions.numeric import DECIMAL_PATTERN, WHITE_SPACE, parse_decimal, parse_whole
 from loanlens.sources.csv_lines import null_token
 
+DIGITS_PATTERN = r"^[+-]?[0-9]+$"
+
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, with missing-value tokens as null; quotes doubled inside quotes."""
+    """Every field as text, with missing-value tokens as null; quotes doubled inside quotes.
+
+    Quoted text may hold line breaks, so one task reads a whole file: large tables come as many files.
+    """
     raw = (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
@@ -33,14 +40,14 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def infer_types(df: DataFrame) -> T.StructType:
-    """Long for columns whose values are all whole numbers, double for all decimal numbers,
-    string otherwise (an all-null column stays string).  One aggregation pass."""
+    """Long for columns whose values are all whole 64-bit numbers without point or exponent, double
+    for all decimal numbers, string otherwise (an all-null column stays string).  One aggregation pass."""
     aggs = []
     for i, c in enumerate(df.columns):
-        t = F.trim(F.col(f"`{c}`"))
+        t = F.btrim(F.col(f"`{c}`"), F.lit(WHITE_SPACE))
         aggs += [
             F.count(t).alias(f"n{i}"),
-            F.count_if(t.rlike(WHOLE_PATTERN)).alias(f"w{i}"),
+            F.count_if(t.rlike(DIGITS_PATTERN) & t.try_cast("long").isNotNull()).alias(f"w{i}"),
             F.count_if(t.rlike(DECIMAL_PATTERN)).alias(f"d{i}"),
         ]
     row = df.agg(*aggs).collect()[0]

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duckdb_answer
-from loanlens.plans import campaigns
+from loanlens.plans import campaigns, model_comparison
 from loanlens.plans import customer_reports as cr
 from loanlens.plans import score_reports as sr
 
@@ -50,6 +50,7 @@ CASES = [
     (sr.champion_thresholds, sr.CHAMPION_THRESHOLDS_SQL),
     (sr.run_decile_migration, sr.RUN_DECILE_MIGRATION_SQL),
     (campaigns.campaign_call_list, campaigns.CALL_LIST_SQL),
+    (model_comparison.auc_difference_tests, model_comparison.AUC_DIFFERENCE_SQL),
 ]
 
 
