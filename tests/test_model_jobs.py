@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.evaluation import roc_auc
 from loanlens.plans import batch_scoring, training
+from loanlens.plans.backtest import known_before, walk_forward, with_month
 from loanlens.plans.features import FeatureSpec
 from loanlens.plans.importance import UNCHANGED, champion_importance, one_feature_shuffled
 from loanlens.plans.retraining import promoted_slot, retrain_challenger
@@ -128,3 +129,24 @@ def test_a_failed_reload_leaves_the_table(spark, tmp_path):
     assert spark.table("reload_test").count() == 5
     assert replace_table(spark, spark.range(3).withColumn("more", F.lit("x")), "reload_test", path).count() == 3
     spark.sql("DROP TABLE reload_test")
+
+
+def test_a_refit_knows_earlier_months_only(spark):
+    train = spark.createDataFrame([(1, 0, 5.0)], "DUMMY_ID long, Response long, only_here double")
+    later = spark.createDataFrame([(k, 1, "x") for k in (2, 3, 3, 4, 5)], "DUMMY_ID long, Response long, CAMPAIGN_CODE string")
+    seen = [(2, "2024-01-31"), (3, "2024-03-01"), (3, "2024-02-01"), (3, None), (4, None)]
+    arrivals = spark.createDataFrame(seen, "DUMMY_ID long, day string").select("DUMMY_ID", F.to_date("day").alias("arrived_on"))
+    dated = with_month(later, arrivals)
+    assert Counter((r["DUMMY_ID"], r["arrival_month"]) for r in dated.collect()) == {(2, "2024-01"): 1, (3, "2024-02"): 2}
+    known = [known_before(m, train, dated) for m in ("2024-01", "2024-02", "2024-03")]
+    assert [df.count() for df in known] == [1, 2, 4] and known[2].columns == train.columns
+
+
+def test_first_refit_equals_the_champion(spark, tiny, champion):
+    saved = training._model_dir(spark, tiny, "champion").removeprefix("file:")
+    before = _files(saved)
+    rows = sorted(walk_forward(spark, tiny).collect(), key=lambda r: r["arrival_month"])
+    assert before and _files(saved) == before
+    assert rows[0]["champion_auc"] == rows[0]["refit_auc"]
+    for earlier, row in zip(rows, rows[1:]):
+        assert row["training_rows"] == earlier["training_rows"] + earlier["rows"]
