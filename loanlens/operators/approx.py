@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators import evaluation as ev
-from loanlens.operators.joins import join_keys
+from loanlens.operators.joins import broadcast_if_small, join_keys
+from loanlens.session import cut_lineage
 
 # Quantile bins for the approximate AUC; pairs in one bin count as ties.
 AUC_BINS = 1023
+# Most groups whose bin bounds (8 KB each) are broadcast.
+BROADCAST_GROUPS = 5_000
 # Sketch accuracy of the quantiles: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
@@ -32,16 +35,19 @@ def approx_auc(
     scores, so the ranking works on a bounded table per group.  Only responder and
     non-responder pairs that share a bin but differ in score are misjudged, each by one
     half: at most ``1 / bins`` of all pairs.  Null exactly when a class is absent.
+    Rows are counted per distinct score first, and only those counts are binned.
     Columns: group, auc.
     """
     shares = F.array(*[F.lit((k + 1) / (bins + 1)) for k in range(bins)])
-    bounds = df.groupBy(*by).agg(F.percentile_approx(score, shares, 10 * bins).alias("__bounds"))
+    bounds = cut_lineage(ev.scored_rows(df, score).groupBy(*by).agg(F.percentile_approx(score, shares, 10 * bins).alias("__bounds")))
     # Binary search for the number of bounds below the score, in halving steps.
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(bins.bit_length()))])
     place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
         (at + step <= F.size("__bounds")) & (F.get("__bounds", at + step - 1) < F.col(score)), at + step).otherwise(at))
-    binned = join_keys(df, bounds, by).withColumn(score, F.when(F.col(score).isNotNull(), place.cast("double"))).drop("__bounds")
-    return ev.roc_auc(binned, by, label, score).select(*by, "auc")
+    counts = join_keys(ev.score_counts(df, by, label, score), broadcast_if_small(bounds, BROADCAST_GROUPS), by)
+    binned = counts.select(*by, place.alias("__bin"), "rows", "responders", "nonresponders").groupBy(*by, "__bin").agg(
+        *(F.sum(c).alias(c) for c in ("rows", "responders", "nonresponders")))
+    return ev.roc_auc(df, by, gains=ev.gains_of_counts(cut_lineage(binned), by, "__bin")).select(*by, "auc")
 
 
 def approx_quantile_edges(

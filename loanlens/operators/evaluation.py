@@ -72,8 +72,11 @@ def gains_table(
     cum_responders, cum_nonresponders (all rows with score >= this one) and the
     group totals total_rows, total_pos, total_neg.
     """
-    by = list(by)
-    counts = score_counts(df, by, label, score)
+    return gains_of_counts(score_counts(df, by, label, score), by, score, split_rows)
+
+
+def gains_of_counts(counts: DataFrame, by: Sequence[str], score: str, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """The gains table of rows that are already counted per group and ``score``."""
     cum = running_totals(
         counts, by, score, ["rows", "responders", "nonresponders"], descending=True, split_rows=split_rows,
         totals_prefix="__all_",
