@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.ml import PipelineModel
 
-from loanlens.plans.features import FeatureSpec
+from loanlens.plans.features import FeatureSpec, more_distinct
 from loanlens.plans.training import TrainingData, model_part, probability_of_one
 
 
@@ -67,3 +67,8 @@ def test_model_round_trip_gives_identical_scores(spark, tiny):
     assert all(0.0 <= r["predicted_proba"] <= 1.0 for r in a)
     part = probability_of_one(model_part(loaded).transform(data.validation.drop("split")))
     assert part.count() == data.validation.count()
+
+
+def test_columns_of_many_values_are_told_exactly(spark):
+    df = spark.range(3000).selectExpr("id as many", "id % 6 as six", "id % 5 as five", "nullif(id % 6, 0) as gaps", "cast(null as long) as none")
+    assert more_distinct(df, df.columns, 5) == {"many", "six"}
