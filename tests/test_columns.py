@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.functions.bands import add_derived_columns
 from loanlens.functions.numeric import parse_decimal, round_half_away
@@ -97,6 +98,18 @@ def test_split_keeps_shares_and_ignores_partitioning(spark):
     assert counts[(0, "train")] == n0 - q[0] and counts[(1, "train")] == n1 - q[1]
 
 
+def test_split_reads_whole_rows_once_to_find_its_bounds(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(k):
+        read.add(1)
+        return f"r{k}"
+
+    df = spark.range(300).select(F.col("id").alias("DUMMY_ID"), (F.col("id") % 2).alias("Response"), F.udf(noted, "string")("id").alias("note"))
+    split_rows_table(df)
+    assert read.value == 300
+
+
 def test_split_marks_rows_where_they_stand(spark):
     rows = [(k, k % 3 if k % 7 else None, "same" if k < 500 else f"r{k}") for k in range(900)]
     rows += [(1, 1, "copy")] * 400
