@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanlens.operators.evaluation import roc_auc
@@ -150,3 +152,33 @@ def test_first_refit_equals_the_champion(spark, tiny, champion):
     assert rows[0]["champion_auc"] == rows[0]["refit_auc"]
     for earlier, row in zip(rows, rows[1:]):
         assert row["training_rows"] == earlier["training_rows"] + earlier["rows"]
+
+
+class CountingModel:
+    """Scores by the column ``x`` and counts the rows it scores."""
+
+    def __init__(self, spark):
+        self.scored = scored = spark.sparkContext.accumulator(0)
+
+        def one(x):
+            scored.add(1)
+            return x / 100
+
+        self.one = F.udf(one, "double")
+
+    def transform(self, df):
+        return df.withColumn("__p", self.one("x")).withColumn("probability", array_to_vector(F.array(1 - F.col("__p"), "__p"))).drop("__p")
+
+
+def _customers(spark):
+    return spark.createDataFrame([(k, int(k % 3 == 0), float(k * 7 % 100), float(k % 5)) for k in range(60)], "DUMMY_ID long, Response long, x double, z double")
+
+
+def test_each_candidate_scores_the_validation_rows_once(spark, monkeypatch):
+    model = CountingModel(spark)
+    monkeypatch.setattr(training, "TrainingData", lambda spark, folder: SimpleNamespace(validation=_customers(spark)))
+    monkeypatch.setattr(training, "fit_candidates", lambda *a: None)
+    monkeypatch.setattr(training, "model_part", lambda full: full)
+    monkeypatch.setattr(training, "PipelineModel", SimpleNamespace(load=lambda path: model))
+    assert len(training.candidate_validation_metrics(spark, "none").collect()) == 5
+    assert model.scored.value == 5 * 60
