@@ -15,7 +15,7 @@ from loanlens.operators.evaluation import roc_auc
 from loanlens.plans import batch_scoring, training
 from loanlens.plans.backtest import known_before, walk_forward, with_month
 from loanlens.plans.features import FeatureSpec
-from loanlens.plans.importance import UNCHANGED, champion_importance, one_feature_shuffled
+from loanlens.plans.importance import UNCHANGED, champion_importance, one_feature_shuffled, shuffle_losses
 from loanlens.plans.retraining import promoted_slot, retrain_challenger
 from loanlens.sources.csv_lines import split_fields
 from loanlens.sources.sinks import replace_table
@@ -174,6 +174,12 @@ def _customers(spark):
     return spark.createDataFrame([(k, int(k % 3 == 0), float(k * 7 % 100), float(k % 5)) for k in range(60)], "DUMMY_ID long, Response long, x double, z double")
 
 
+def test_importance_scores_each_version_of_a_row_once(spark):
+    model = CountingModel(spark)
+    assert shuffle_losses(model, _customers(spark), ["x", "z"]).count() == 2
+    assert model.scored.value == 3 * 60
+
+
 def test_each_candidate_scores_the_validation_rows_once(spark, monkeypatch):
     model = CountingModel(spark)
     monkeypatch.setattr(training, "TrainingData", lambda spark, folder: SimpleNamespace(validation=_customers(spark)))
