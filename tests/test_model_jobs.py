@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanlens.operators.evaluation import roc_auc
-from loanlens.plans import batch_scoring, training
+from loanlens.plans import batch_scoring, retraining, training
 from loanlens.plans.backtest import known_before, walk_forward, with_month
 from loanlens.plans.features import FeatureSpec
 from loanlens.plans.importance import UNCHANGED, champion_importance, one_feature_shuffled, shuffle_losses
@@ -188,3 +188,14 @@ def test_each_candidate_scores_the_validation_rows_once(spark, monkeypatch):
     monkeypatch.setattr(training, "PipelineModel", SimpleNamespace(load=lambda path: model))
     assert len(training.candidate_validation_metrics(spark, "none").collect()) == 5
     assert model.scored.value == 5 * 60
+
+
+def test_both_champions_score_the_customers_once(spark, monkeypatch):
+    model = CountingModel(spark)
+    monkeypatch.setattr(retraining, "append_labelled_batches", lambda spark, folder: _customers(spark))
+    monkeypatch.setattr(retraining, "champion_model", lambda *a: (model, "logistic"))
+    monkeypatch.setattr(retraining, "train_select_report_run", lambda *a, **k: None)
+    for table in ("oot_table", "train_table"):
+        monkeypatch.setattr(retraining, table, lambda spark, folder: _customers(spark))
+    assert retraining.retrain_challenger(spark, "none").count() == 2
+    assert model.scored.value == 2 * 60
